@@ -39,9 +39,19 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
-def round_half_away(value: str | Column, digits: int) -> Column:
-    """Round halves away from zero and report a negative zero as zero."""
-    return no_negative_zero(F.round(_col(value), digits))
+def round_half_away(value: str | Column, digits: int, settle: int | None = None) -> Column:
+    """Round halves away from zero and report a negative zero as zero.
+
+    Means of one-decimal readings are often exact halves (-0.795 = -159/200)
+    that binary doubles carry as -0.7949999999999999.  With ``settle`` the
+    value is first rounded to that many decimals, which removes such noise
+    (about 1e-14 here) while leaving genuine non-halves, which lie much
+    farther from a half, on their side.
+    """
+    col = _col(value)
+    if settle is not None:
+        col = F.round(col, settle)
+    return no_negative_zero(F.round(col, digits))
 
 
 def no_negative_zero(value: str | Column) -> Column:

@@ -24,6 +24,10 @@ from stationwx.operators.temperature import monthly_mean_column, station_month_d
 
 DEFAULT_REGION = "Östmark"
 
+# Decimals kept before rounding a mean to whole degrees or hundredths, so that
+# exact halves carried with binary noise round away from zero (see numeric).
+SETTLE_DIGITS = 10
+
 
 def region_members(region_stations: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
     """The distinct stations listed for one region."""
@@ -88,7 +92,7 @@ def climatology(monthly: DataFrame, baseline=(1950, 1980), fixed_divisor: int |
     agg = base.groupBy(*keys, "month")
     if fixed_divisor is None:
         return agg.agg(F.avg("mean_temp").alias("baseline_temp"), F.count(F.lit(1)).alias("n_years"))
-    return agg.agg(round_half_away(F.sum("mean_temp") / F.lit(float(fixed_divisor)), 0).alias("baseline_temp"),
+    return agg.agg(round_half_away(F.sum("mean_temp") / F.lit(float(fixed_divisor)), 0, settle=SETTLE_DIGITS).alias("baseline_temp"),
                    F.count(F.lit(1)).alias("n_years"))
 
 
@@ -114,7 +118,7 @@ def monthly_anomaly(temps: DataFrame, region_stations: DataFrame, region: str =
     out = in_range.join(F.broadcast(base.select("month", "baseline_temp")), "month")
     anomaly = F.col("mean_temp") - F.col("baseline_temp")
     if digits is not None:
-        anomaly = round_half_away(anomaly, digits)
+        anomaly = round_half_away(anomaly, digits, settle=SETTLE_DIGITS)
     return out.select("year", "month", anomaly.alias("anomaly"))
 
 
