@@ -25,6 +25,7 @@ How it runs on Spark, for any number of targets:
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,6 +37,7 @@ from stationwx.functions.kernels import (DEFAULT_DATE, DEFAULT_HOURS, DEFAULT_LA
                                          DEFAULT_WIDTH_DAYS, DEFAULT_WIDTH_KM, DEFAULT_WIDTH_S,
                                          gaussian, vanishing_gap)
 from stationwx.functions.numeric import round_half_away
+from stationwx.session import work_root
 
 # The width grid searched by the backtest: 4 distance, 3 day and 3 time widths.
 GRID_WIDTH_KM = (50.0, 100.0, 150.0, 300.0)
@@ -66,15 +68,41 @@ def station_distances(stations: DataFrame, lat: float = DEFAULT_LAT, lon: float
         "station", haversine_km(F.lit(float(lat)), F.lit(float(lon)), "lat", "lon").alias("distance_km"))
 
 
-def hourly_history(temps: DataFrame, stations: DataFrame) -> DataFrame:
-    """Readings folded to ``station, obs_date, obs_hour, v_sum, n`` at placeable stations."""
-    folded = (temps.where(F.col("value").isNotNull())
-              .select("station", "obs_date", obs_hour("obs_time").alias("obs_hour"), "value")
+def hourly_history(temps: DataFrame, stations: DataFrame, since=None, before=None) -> DataFrame:
+    """Readings folded to ``station, obs_date, obs_hour, v_sum, n`` at placeable stations.
+
+    ``since`` and ``before`` bound ``obs_date`` (inclusive, exclusive) with
+    literal dates, so the Parquet scan skips row groups outside them.
+    """
+    rows = temps.where(F.col("value").isNotNull())
+    if since is not None:
+        rows = rows.where(F.col("obs_date") >= F.lit(since))
+    if before is not None:
+        rows = rows.where(F.col("obs_date") < F.lit(before))
+    folded = (rows.select("station", "obs_date", obs_hour("obs_time").alias("obs_hour"), "value")
               .groupBy("station", "obs_date", "obs_hour")
               .agg(F.sum("value").alias("v_sum"), F.count(F.lit(1)).alias("n")))
     return folded.join(station_coordinates(stations).select("station"), "station", "left_semi")
 
 
+def first_history_date(temps: DataFrame, stations: DataFrame) -> Column:
+    """The earliest day with a placeable reading, as a scalar subquery.
+
+    Readings fold to one row per station before the semi-join, and only
+    two columns are read.
+    """
+    per_station = (temps.where(F.col("value").isNotNull())
+                   .groupBy("station").agg(F.min("obs_date").alias("first_date"))
+                   .join(station_coordinates(stations).select("station"), "station", "left_semi"))
+    return per_station.agg(F.min("first_date")).scalar()
+
+
+def _target_span(targets: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last target day: one row, brought to the driver to bound the scans."""
+    row = targets.agg(F.min("target_date").alias("lo"), F.max("target_date").alias("hi")).collect()[0]
+    return None if row.lo is None else (row.lo, row.hi)
+
+
 def place_targets(spark: SparkSession, lat: float, lon: float, dates) -> DataFrame:
     """Forecast targets for one place on given days: ``target_id, lat, lon, target_date``.
 
@@ -91,10 +119,9 @@ def place_targets(spark: SparkSession, lat: float, lon: float, dates) -> DataFra
         F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"), "target_date")
 
 
-def _with_history(targets: DataFrame, history: DataFrame) -> DataFrame:
-    """Targets that have at least one reading strictly before their day."""
-    first_date = history.agg(F.min("obs_date")).scalar()
-    return targets.where(F.col("target_date") > first_date)
+def _with_history(targets: DataFrame, temps: DataFrame, stations: DataFrame) -> DataFrame:
+    """Targets that have at least one placeable reading strictly before their day."""
+    return targets.where(F.col("target_date") > first_history_date(temps, stations))
 
 
 def _earlier_days(target_days: DataFrame, max_gap: int) -> DataFrame:
@@ -116,12 +143,17 @@ def forecast_grid(temps: DataFrame, stations: DataFrame, targets: DataFrame, hou
     have no rows.  ``min_weight > 0`` skips readings whose day or distance
     kernel is below it (a truncated forecast); 0 keeps the result exact.
     """
-    history = hourly_history(temps, stations)
     coords = station_coordinates(stations)
     tgt = _with_history(targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
-                                       "target_date"), history)
+                                       "target_date"), temps, stations)
 
     max_gap = max(vanishing_gap(w, min_weight) for w in width_days)
+    span = _target_span(targets)
+    if span is None:
+        since = before = None
+    else:
+        since, before = span[0] - dt.timedelta(days=max_gap), span[1]
+    history = hourly_history(temps, stations, since, before)
     days = _earlier_days(tgt.select("target_date").distinct(), max_gap)
     by_day = (history.join(days, "obs_date")
               .select("target_date", "station", "obs_hour", "v_sum", "n", "day_gap",
@@ -215,11 +247,16 @@ def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: Da
     Every earlier reading keeps weight, so the sum is split into three terms
     that each need one kernel only (see the module notes).
     """
-    history = hourly_history(temps, stations)
     coords = station_coordinates(stations)
     tgt = _with_history(targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
-                                       "target_date"), history)
+                                       "target_date"), temps, stations)
     target_days = tgt.select("target_date").distinct()
+    span = _target_span(targets)
+    # Every earlier reading counts, and three terms read the folded history:
+    # fold it once and checkpoint it to the shared folder, so the readings
+    # are scanned once and later stages do not depend on that scan.
+    work_root(temps.sparkSession)
+    history = hourly_history(temps, stations, before=span[1] if span else None).checkpoint()
 
     # Distance term: per station, everything it read before the target day.
     station_daily = history.groupBy("station", "obs_date").agg(F.sum("v_sum").alias("v_sum"),

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Remove checkpoint files once the DataFrame that made them is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
