@@ -48,12 +48,18 @@ def delivery_versions(lines: DataFrame) -> DataFrame:
 
 
 def merge_versions(*frames: DataFrame) -> DataFrame:
-    """The preferred version of every key among all given versions."""
+    """The preferred version of every key among all given versions.
+
+    Versions are range-partitioned on the observation date.  That satisfies
+    the per-key window without another shuffle, balances tasks whatever the
+    station skew, and gives each task a contiguous span of days, so writing
+    the result partitioned by year makes few files per year.
+    """
     union = None
     for frame in frames:
         part = frame.select(*READING_COLUMNS)
         union = part if union is None else union.unionByName(part)
-    return latest_versions(union).select(*READING_COLUMNS)
+    return latest_versions(union.repartitionByRange("obs_date")).select(*READING_COLUMNS)
 
 
 def _year_partitioned(df: DataFrame) -> DataFrame:
@@ -65,8 +71,8 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
                      applied_at: dt.datetime | None = None) -> DataFrame:
     """Merge pending temperature deliveries into a year-partitioned readings table.
 
-    * The table is created from ``initial_readings`` (their current versions)
-      when it does not exist yet.
+    * When the table does not exist yet it is built, in one pass, from the
+      current versions of ``initial_readings`` and the pending deliveries.
     * Deliveries already in the ledger are skipped; rejected lines of the
       pending ones are written to the quarantine table (one partition per
       delivery, so writing them again replaces rather than repeats).
@@ -81,16 +87,10 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
     Returns the whole merged table.
     """
     work_root(spark)  # checkpoints go to the session's shared checkpoint folder
-    if not path_exists(spark, table_path):
-        if initial_readings is None:
-            raise ValueError(f"no readings table at {table_path} and no initial readings")
-        write_table(_year_partitioned(merge_versions(initial_readings)), table_path, ["year"])
-
     temp_lines = lines.where(F.col("file_kind") == "temperature")
     if path_exists(spark, ledger_path):
         temp_lines = temp_lines.join(spark.read.parquet(ledger_path).select("delivery_id"), "delivery_id",
                                      "left_anti")
-    temp_lines = temp_lines.checkpoint()
 
     judged = judge_reading_lines(temp_lines, time_required=True)
     rejected = judged.where(F.col("reason").isNotNull()).select(
@@ -99,12 +99,19 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
         .partitionBy("delivery_id").parquet(quarantine_path)
 
     versions = delivery_versions(temp_lines)
-    # The touched years are bounded by the calendar: a few hundred values at most.
-    years = [r[0] for r in versions.select(F.year("obs_date").alias("y")).distinct().collect()]
-    if years:
-        current = spark.read.parquet(table_path).where(F.col("year").isin(years))
-        merged = _year_partitioned(merge_versions(current, versions)).checkpoint()
-        write_table(merged, table_path, ["year"], only_present_partitions=True)
+    if not path_exists(spark, table_path):
+        if initial_readings is None:
+            raise ValueError(f"no readings table at {table_path} and no initial readings")
+        # A new table is built from the loaded readings and the pending
+        # deliveries in one pass.
+        write_table(_year_partitioned(merge_versions(initial_readings, versions)), table_path, ["year"])
+    else:
+        # The touched years are bounded by the calendar: a few hundred values at most.
+        years = [r[0] for r in versions.select(F.year("obs_date").alias("y")).distinct().collect()]
+        if years:
+            current = spark.read.parquet(table_path).where(F.col("year").isin(years))
+            merged = _year_partitioned(merge_versions(current, versions)).checkpoint()
+            write_table(merged, table_path, ["year"], only_present_partitions=True)
 
     stamp = applied_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ledger = temp_lines.groupBy("delivery_id").agg(

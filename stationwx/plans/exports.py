@@ -22,8 +22,10 @@ def yearly_extremes_folders(temps: DataFrame, folder: str, first_year=1950, last
     """Yearly extremes, with one text folder per kind of ``('YEAR', (V, 'STATION'))`` lines."""
     result = _table(temperature.yearly_extremes(temps, first_year, last_year), folder)
     for kind in ("max", "min"):
+        # One line per year of the range.
         write_text(result.where(F.col("kind") == kind), f"{folder}/{kind}",
-                   tuple_line("year", "value", "station"), [F.col("value").desc(), F.col("year").asc()])
+                   tuple_line("year", "value", "station"), [F.col("value").desc(), F.col("year").asc()],
+                   bounded=True)
     return result
 
 
@@ -58,10 +60,10 @@ def yearly_extremes_lines(temps: DataFrame, folder: str, first_year=1950, last_y
     return result.select("kind", "layout", "line")
 
 
-def sorted_text_folder(result: DataFrame, folder: str, order_by, columns=None) -> DataFrame:
+def sorted_text_folder(result: DataFrame, folder: str, order_by, columns=None, bounded: bool = False) -> DataFrame:
     """Write a result as a table and as ``;``-separated text lines in the given order."""
     table = _table(result, folder)
-    write_text(table, f"{folder}/text", plain_line(columns or table.columns), order_by)
+    write_text(table, f"{folder}/text", plain_line(columns or table.columns), order_by, bounded)
     return table
 
 
@@ -83,10 +85,12 @@ def hot_wet_readings(temps: DataFrame, precip: DataFrame, folder: str) -> DataFr
 def regional_precipitation(precip: DataFrame, region_stations: DataFrame, folder: str,
                            region: str = regional.DEFAULT_REGION) -> DataFrame:
     result = regional.regional_monthly_precip(precip, region_stations, region)
-    return sorted_text_folder(result, folder, [F.col("year"), F.col("month")])
+    # One row per month of the range.
+    return sorted_text_folder(result, folder, [F.col("year"), F.col("month")], bounded=True)
 
 
 def regional_anomaly(temps: DataFrame, region_stations: DataFrame, folder: str,
                      region: str = regional.DEFAULT_REGION, fixed_divisor=None, digits=None) -> DataFrame:
     result = regional.monthly_anomaly(temps, region_stations, region, fixed_divisor=fixed_divisor, digits=digits)
-    return sorted_text_folder(result, folder, [F.col("year"), F.col("month")])
+    # One row per month of the range.
+    return sorted_text_folder(result, folder, [F.col("year"), F.col("month")], bounded=True)

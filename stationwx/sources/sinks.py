@@ -43,11 +43,16 @@ def plain_line(columns: list[str], separator: str = ";") -> Column:
     return F.concat_ws(separator, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
 
 
-def write_text(df: DataFrame, path: str, line: Column, order_by: list[Column]) -> None:
-    """Write one text line per row, in order, into a folder that must not exist yet."""
-    (df.orderBy(*order_by)
-       .select(line.alias("value"))
-       .write.mode("errorifexists").text(path))
+def write_text(df: DataFrame, path: str, line: Column, order_by: list[Column], bounded: bool = False) -> None:
+    """Write one text line per row, in order, into a folder that must not exist yet.
+
+    By default the rows are range-partitioned and sorted, so part files
+    follow one another in order.  ``bounded`` is for results with a proven
+    small size (one row per year or per month of a range): they are sorted
+    in a single task into one file, which skips the sampling pass.
+    """
+    ordered = df.coalesce(1).sortWithinPartitions(*order_by) if bounded else df.orderBy(*order_by)
+    ordered.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
