@@ -15,7 +15,7 @@ themselves never cross a join, and a station on two lists is not read twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwx.functions.calendar import in_years, with_calendar
@@ -103,19 +103,38 @@ def regional_climatology(temps: DataFrame, region_stations: DataFrame, region: s
     return climatology(monthly, baseline, fixed_divisor).select("month", "baseline_temp")
 
 
+def with_baseline(monthly: DataFrame, baseline=(1950, 1980), fixed_divisor: int | None = None,
+                  keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add each row's calendar-month baseline (null where the month has none).
+
+    A window over the monthly table, partitioned by region and calendar
+    month, so the readings behind ``monthly`` are scanned once for both the
+    baseline and the values compared with it.  Each window partition holds
+    one row per year.
+    """
+    first, last = baseline
+    in_base = F.col("year").between(first, last)
+    w = Window.partitionBy(*keys, "month")
+    if fixed_divisor is None:
+        base = F.avg(F.when(in_base, F.col("mean_temp"))).over(w)
+    else:
+        base = round_half_away(F.sum(F.when(in_base, F.col("mean_temp"))).over(w) / F.lit(float(fixed_divisor)),
+                               0, settle=SETTLE_DIGITS)
+    return monthly.withColumn("baseline_temp", base)
+
+
 def monthly_anomaly(temps: DataFrame, region_stations: DataFrame, region: str = DEFAULT_REGION,
                     years=(1950, 2014), baseline=(1950, 1980), fixed_divisor: int | None = None,
                     digits: int | None = None) -> DataFrame:
     """Regional monthly mean minus the baseline of its calendar month.
 
     The monthly means are computed once over the union of both ranges and
-    feed both the baseline and the anomalies.  The baseline has at most 12
-    rows, so it is broadcast.  Months without a baseline are dropped.
+    feed both the baseline and the anomalies.  Months without a baseline are
+    dropped.
     """
     monthly = regional_monthly_mean(temps, region_stations, region, *_year_span(years, baseline))
-    base = climatology(monthly, baseline, fixed_divisor)
-    in_range = monthly.where(_between_years(years))
-    out = in_range.join(F.broadcast(base.select("month", "baseline_temp")), "month")
+    out = with_baseline(monthly, baseline, fixed_divisor).where(
+        _between_years(years) & F.col("baseline_temp").isNotNull())
     anomaly = F.col("mean_temp") - F.col("baseline_temp")
     if digits is not None:
         anomaly = round_half_away(anomaly, digits, settle=SETTLE_DIGITS)
@@ -164,9 +183,8 @@ def county_anomaly(temps: DataFrame, region_stations: DataFrame, years=(1950, 20
                    baseline=(1950, 1980)) -> DataFrame:
     """Every county's monthly mean and its anomaly against that county's baseline."""
     monthly = county_monthly_mean(temps, region_stations, *_year_span(years, baseline))
-    base = climatology(monthly, baseline, keys=("county",))
-    out = monthly.where(_between_years(years)).join(base.select("county", "month", "baseline_temp"),
-                                                    ["county", "month"])
+    out = with_baseline(monthly, baseline, keys=("county",)).where(
+        _between_years(years) & F.col("baseline_temp").isNotNull())
     return out.select("county", "year", "month", "mean_temp",
                       (F.col("mean_temp") - F.col("baseline_temp")).alias("anomaly"))
 
