@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwx.session import path_exists, work_root
@@ -50,16 +50,15 @@ def delivery_versions(lines: DataFrame) -> DataFrame:
 def merge_versions(*frames: DataFrame) -> DataFrame:
     """The preferred version of every key among all given versions.
 
-    Versions are range-partitioned on the observation date.  That satisfies
-    the per-key window without another shuffle, balances tasks whatever the
-    station skew, and gives each task a contiguous span of days, so writing
-    the result partitioned by year makes few files per year.
+    The merged rows are then range-partitioned on the observation date: with
+    one row per key there is no hot key left, tasks are balanced, and each
+    holds a contiguous span of days, so writing by year makes few files.
     """
     union = None
     for frame in frames:
         part = frame.select(*READING_COLUMNS)
         union = part if union is None else union.unionByName(part)
-    return latest_versions(union.repartitionByRange("obs_date")).select(*READING_COLUMNS)
+    return latest_versions(union).select(*READING_COLUMNS).repartitionByRange("obs_date")
 
 
 def _year_partitioned(df: DataFrame) -> DataFrame:
@@ -136,10 +135,11 @@ def register_upsert(stations: DataFrame, lines: DataFrame) -> DataFrame:
     """
     judged = judge_station_lines(lines.where(F.col("file_kind") == "stations"))
     valid = judged.where(F.col("reason").isNull())
-    w = Window.partitionBy("station").orderBy(F.col("received_at").desc(), F.col("delivery_id").desc(),
-                                              F.col("line_no").desc())
-    delivered = (valid.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-                 .select(*REGISTER_COLUMNS, F.col("received_at").alias("updated_at")))
+    fields = [c for c in REGISTER_COLUMNS if c != "station"]
+    latest = F.struct("received_at", "delivery_id", "line_no", *fields)
+    delivered = (valid.groupBy("station").agg(F.max(latest).alias("w"))
+                 .select("station", *[F.col(f"w.{c}").alias(c) for c in fields],
+                         F.col("w.received_at").alias("updated_at")))
     kept = (stations.join(delivered.select("station"), "station", "left_anti")
             .select(*REGISTER_COLUMNS, F.lit(None).cast("timestamp").alias("updated_at")))
     return kept.unionByName(delivered)

@@ -6,31 +6,44 @@ exact repeats or as corrections with another value and a later load time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 READING_KEY = ("station", "obs_date", "obs_time")
 READING_COLUMNS = ("station", "obs_date", "obs_time", "value", "quality", "loaded_at")
 
 
-def version_order(arrival: str = "loaded_at") -> list[Column]:
-    """Preference among versions of one key: latest arrival, then the largest
-    value (null lowest), then quality in text order (null last)."""
-    return [F.col(arrival).desc(), F.col("value").desc_nulls_last(), F.col("quality").asc_nulls_last()]
+def version_preference(arrival: str = "loaded_at") -> Column:
+    """An ordered struct whose minimum is the preferred version of a key.
+
+    Latest arrival first, then the largest value (null lowest), then quality
+    in text order (null last); the version's own fields follow as payload.
+    """
+    return F.struct(
+        (-F.unix_micros(arrival)).alias("arrival_rank"),
+        F.col("value").isNull().alias("value_missing"),
+        (-F.col("value")).alias("value_rank"),
+        F.col("quality").isNull().alias("quality_missing"),
+        F.col("quality").alias("quality_rank"),
+        F.col("value").alias("value"),
+        F.col("quality").alias("quality"),
+        F.col(arrival).alias(arrival))
 
 
 def latest_versions(versions: DataFrame, key=READING_KEY, arrival: str = "loaded_at",
                     count_as: str | None = None) -> DataFrame:
     """One row per key: the preferred version, optionally with the number of versions.
 
-    One shuffle on the full key (fine-grained, so a busy station spreads over
-    many tasks) and a sort within each key; nulls in a key form one key value.
+    An aggregation, not a window: the partial step before the shuffle keeps
+    one version per key and task, so a key repeated millions of times never
+    lands whole in one task.  Nulls in a key form one key value.
     """
-    w = Window.partitionBy(*key).orderBy(*version_order(arrival))
-    ranked = versions.withColumn("_rank", F.row_number().over(w))
+    aggs = [F.min(version_preference(arrival)).alias("_best")]
     if count_as:
-        ranked = ranked.withColumn(count_as, F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    best = versions.groupBy(*key).agg(*aggs)
+    extra = [count_as] if count_as else []
+    return best.select(*key, "_best.value", "_best.quality", f"_best.{arrival}", *extra)
 
 
 def current_readings(readings: DataFrame) -> DataFrame:
@@ -42,11 +55,10 @@ def current_readings(readings: DataFrame) -> DataFrame:
 def duplicate_reading_groups(readings: DataFrame) -> DataFrame:
     """Keys read more than once: exact repeats told apart from conflicting values.
 
-    Readings are shuffled once on the key; both aggregation steps then run
-    within the same partitioning.
+    Two aggregations, each with a partial step before its shuffle: exact
+    repeats fold into one row with a count, then rows fold per key.
     """
-    by_key = readings.repartition(*READING_KEY)
-    distinct_rows = by_key.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     groups = distinct_rows.groupBy(*READING_KEY).agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"),
         F.count_distinct("value").alias("n_values"),
