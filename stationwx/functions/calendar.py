@@ -39,12 +39,19 @@ def as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def with_calendar(df: DataFrame, date_col: str = "obs_date") -> DataFrame:
-    """Add the integer ``year`` and ``month`` grouping keys of a date column."""
-    return df.withColumns({
+def with_calendar(df: DataFrame, date_col: str = "obs_date", full: bool = False) -> DataFrame:
+    """Add the integer ``year`` and ``month`` grouping keys of a date column.
+
+    With ``full`` also ``day`` (day of month) and ``year_month`` (``yyyy-MM``).
+    """
+    cols = {
         "year": F.year(date_col).cast("int"),
         "month": F.month(date_col).cast("int"),
-    })
+    }
+    if full:
+        cols["day"] = F.dayofmonth(date_col).cast("int")
+        cols["year_month"] = F.date_format(date_col, "yyyy-MM")
+    return df.withColumns(cols)
 
 
 def days_in_month(year: str | Column, month: str | Column) -> Column:

@@ -52,6 +52,16 @@ def station_monthly_readings_above_threshold(spark: SparkSession, folder: str) -
     return temperature.station_monthly_count_above(_t(spark, folder).temperature)
 
 
+def monthly_readings_above_threshold_all_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly counts over every year of the readings, as first published (no year range)."""
+    return temperature.monthly_count_above(_t(spark, folder).temperature, first_year=None, last_year=None)
+
+
+def station_monthly_readings_above_threshold_all_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-station monthly counts over every year of the readings, as first published."""
+    return temperature.station_monthly_count_above(_t(spark, folder).temperature, first_year=None, last_year=None)
+
+
 def monthly_warm_station_count(spark: SparkSession, folder: str) -> DataFrame:
     result = temperature.monthly_stations_above(_t(spark, folder).temperature)
     return result.orderBy(F.col("n_stations").desc(), "year", "month")
