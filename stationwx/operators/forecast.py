@@ -322,30 +322,57 @@ def forecast_report(forecast: DataFrame, lat: float = DEFAULT_LAT, lon: float =
                            round_half_away("temp", 2).alias("temp"))
 
 
-def reading_weights(temps: DataFrame, stations: DataFrame, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON,
-                    date=DEFAULT_DATE, hours=DEFAULT_HOURS, width_km: float = DEFAULT_WIDTH_KM,
-                    width_days: float = DEFAULT_WIDTH_DAYS, width_s: float = DEFAULT_WIDTH_S) -> DataFrame:
-    """Each earlier reading paired with each forecast hour, with gaps and kernel values.
+def with_distance(readings: DataFrame, distances: DataFrame) -> DataFrame:
+    """Give each reading its station's ``distance_km``; readings of unknown stations are dropped.
+
+    The distances hold one row per station and are computed before the join,
+    once per station rather than once per reading.
+    """
+    return readings.join(distances.select("station", "distance_km"), "station")
+
+
+def reading_gaps(readings: DataFrame, date=DEFAULT_DATE, hours=DEFAULT_HOURS) -> DataFrame:
+    """Pair each reading dated before ``date`` with each forecast hour and measure both gaps.
 
-    This is the audit table of one forecast, one row per reading and hour;
-    the distances are computed once per station before the readings join.
+    Adds ``obs_hour`` (from ``obs_time`` when missing), ``hour``, ``day_gap``
+    in days and ``time_gap_s`` in seconds; the hour gap does not wrap at
+    midnight.  The pairing is a bounded fan-out: one row per reading and hour.
     """
     day = as_date(date)
-    dist = station_distances(stations, lat, lon)
-    hist = (temps.where(F.col("value").isNotNull() & (F.col("obs_date") < F.lit(day)))
-            .select("station", "obs_date", obs_hour("obs_time").alias("obs_hour"), "value")
-            .join(dist, "station"))
-    rows = hist.select("*", F.explode(_ints(hours)).alias("hour"))
-    rows = rows.withColumns({
+    rows = readings.where(F.col("obs_date") < F.lit(day))
+    if "obs_hour" not in rows.columns:
+        rows = rows.withColumn("obs_hour", obs_hour("obs_time"))
+    rows = rows.select("*", F.explode(_ints(hours)).alias("hour"))
+    return rows.withColumns({
+        "hour": F.col("hour").cast("int"),
         "day_gap": F.abs(F.datediff(F.lit(day), F.col("obs_date"))).cast("int"),
         "time_gap_s": (F.abs(F.col("hour") - F.col("obs_hour")) * 3600).cast("int"),
     })
-    return rows.select(
-        "station", "obs_date", "obs_hour", "value", F.col("hour").cast("int"), "distance_km", "day_gap",
-        "time_gap_s",
-        gaussian(F.col("distance_km"), width_km).alias("k_distance"),
-        gaussian(F.col("day_gap"), width_days).alias("k_date"),
-        gaussian(F.col("time_gap_s"), width_s).alias("k_time"))
+
+
+def kernel_weights(gaps: DataFrame, width_km: float = DEFAULT_WIDTH_KM, width_days: float = DEFAULT_WIDTH_DAYS,
+                   width_s: float = DEFAULT_WIDTH_S) -> DataFrame:
+    """Score each row of ``reading_gaps`` joined with distances with the three Gaussian kernels."""
+    return gaps.withColumns({
+        "k_distance": gaussian(F.col("distance_km"), width_km),
+        "k_date": gaussian(F.col("day_gap"), width_days),
+        "k_time": gaussian(F.col("time_gap_s"), width_s),
+    })
+
+
+def reading_weights(temps: DataFrame, stations: DataFrame, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON,
+                    date=DEFAULT_DATE, hours=DEFAULT_HOURS, width_km: float = DEFAULT_WIDTH_KM,
+                    width_days: float = DEFAULT_WIDTH_DAYS, width_s: float = DEFAULT_WIDTH_S) -> DataFrame:
+    """Each earlier reading paired with each forecast hour, with gaps and kernel values.
+
+    This is the audit table of one forecast, one row per reading and hour.
+    """
+    readings = (temps.where(F.col("value").isNotNull() & (F.col("obs_date") < F.lit(as_date(date))))
+                .select("station", "obs_date", obs_hour("obs_time").alias("obs_hour"), "value"))
+    placed = with_distance(readings, station_distances(stations, lat, lon))
+    scored = kernel_weights(reading_gaps(placed, date, hours), width_km, width_days, width_s)
+    return scored.select("station", "obs_date", "obs_hour", "value", "hour", "distance_km", "day_gap",
+                         "time_gap_s", "k_distance", "k_date", "k_time")
 
 
 # --- backtests ----------------------------------------------------------------------
