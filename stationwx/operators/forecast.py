@@ -316,7 +316,7 @@ def kernel_forecast_dates(temps: DataFrame, stations: DataFrame, lat: float = DE
 
 def forecast_report(forecast: DataFrame, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON,
                     date=DEFAULT_DATE) -> DataFrame:
-    """The published table: ``yyyy-MM-dd HH:00`` labels (24:00 stays on the day), place, temperature."""
+    """The report table: ``yyyy-MM-dd HH:00`` labels (24:00 stays on the day), place, temperature."""
     label = F.format_string("%s %02d:00", F.lit(as_date(date).isoformat()), F.col("hour"))
     return forecast.select(label.alias("label"), F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"),
                            round_half_away("temp", 2).alias("temp"))

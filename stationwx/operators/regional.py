@@ -85,7 +85,7 @@ def climatology(monthly: DataFrame, baseline=(1950, 1980), fixed_divisor: int |
     """Long-term mean of monthly means per calendar month over the baseline years.
 
     With ``fixed_divisor`` the baseline is the sum divided by that number and
-    rounded to whole degrees, halves away from zero, as first published.
+    rounded to whole degrees, halves away from zero.
     """
     first, last = baseline
     base = monthly.where(F.col("year").between(first, last))

@@ -43,8 +43,8 @@ def top(df: DataFrame, keys: list[str], descending: bool = True, n: int = 20) ->
 
 
 def _station_text_struct(value: str = "value") -> Column:
-    # Ties between stations are broken on the station id as text, as the
-    # published results were: for maxima the id that sorts last wins.
+    # Ties between stations are broken on the station id as text: for maxima
+    # the id that sorts last wins, for minima the one that sorts first.
     return F.struct(F.col(value).alias("v"), F.col("station").cast("string").alias("s"))
 
 

@@ -1 +1 @@
-"""Composed jobs: the SQL surface, text exports, and one entry function per published job."""
+"""Composed jobs: the SQL surface, text exports, and one entry function per job."""

@@ -39,7 +39,7 @@ def extreme_readings_folder(temps: DataFrame, folder: str, first_year=1950, last
 
 
 def yearly_extremes_lines(temps: DataFrame, folder: str, first_year=1950, last_year=2014) -> DataFrame:
-    """Both published layouts of the yearly extremes, per kind: ``kind, layout, line``.
+    """Both text layouts of the yearly extremes, per kind: ``kind, layout, line``.
 
     'tuple' lines come from the one-per-year extremes, 'row' lines from every
     extreme reading (repeats repeat).  Each (kind, layout) is also written

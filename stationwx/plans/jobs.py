@@ -1,4 +1,4 @@
-"""One entry function per published job: ``job(spark, folder) -> DataFrame``.
+"""One entry function per job: ``job(spark, folder) -> DataFrame``.
 
 ``folder`` holds the weather tables as ``<name>.parquet``.  Jobs that write
 tables or text folders put them in a new run folder under the session's
@@ -53,12 +53,12 @@ def station_monthly_readings_above_threshold(spark: SparkSession, folder: str) -
 
 
 def monthly_readings_above_threshold_all_years(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly counts over every year of the readings, as first published (no year range)."""
+    """The monthly counts over every year present in the readings (no year range)."""
     return temperature.monthly_count_above(_t(spark, folder).temperature, first_year=None, last_year=None)
 
 
 def station_monthly_readings_above_threshold_all_years(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-station monthly counts over every year of the readings, as first published."""
+    """The per-station monthly counts over every year present in the readings (no year range)."""
     return temperature.station_monthly_count_above(_t(spark, folder).temperature, first_year=None, last_year=None)
 
 

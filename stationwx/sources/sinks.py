@@ -1,4 +1,4 @@
-"""Writers: text folders in the published line layouts, and written tables.
+"""Writers: text folders in fixed line layouts, and written tables.
 
 Text folders are written in sort order (a range-partitioned sort, so part
 files follow one another) and never over an existing folder.  Tables are
