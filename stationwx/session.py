@@ -17,6 +17,11 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Remove checkpoint files once the DataFrame that made them is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (open days, distinct station-months) kept off the JVM
+    # heap, with only changes written at each micro-batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
