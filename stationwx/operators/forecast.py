@@ -37,7 +37,7 @@ from stationwx.functions.kernels import (DEFAULT_DATE, DEFAULT_HOURS, DEFAULT_LA
                                          DEFAULT_WIDTH_DAYS, DEFAULT_WIDTH_KM, DEFAULT_WIDTH_S,
                                          gaussian, vanishing_gap)
 from stationwx.functions.numeric import round_half_away
-from stationwx.session import work_root
+from stationwx.sources.sinks import materialize
 
 # The width grid searched by the backtest: 4 distance, 3 day and 3 time widths.
 GRID_WIDTH_KM = (50.0, 100.0, 150.0, 300.0)
@@ -206,7 +206,7 @@ def forecast_targets(temps: DataFrame, stations: DataFrame, targets: DataFrame,
 
 # --- additive kernels ---------------------------------------------------------------
 
-def _before_totals(daily: DataFrame, key: str, target_days: DataFrame) -> DataFrame:
+def _before_totals(daily: DataFrame, key, target_days: DataFrame) -> DataFrame:
     """Totals of ``v_sum`` and ``n`` strictly before each target day, per key.
 
     Everything is equi-joined: a dense monthly running total per key (from
@@ -215,27 +215,28 @@ def _before_totals(daily: DataFrame, key: str, target_days: DataFrame) -> DataFr
     are added from the daily rows.  Rows: keys x months, plus at most 31
     daily rows per key and target day.
     """
-    monthly = daily.groupBy(key, F.trunc("obs_date", "month").alias("month_start")).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    monthly = daily.groupBy(*keys, F.trunc("obs_date", "month").alias("month_start")).agg(
         F.sum("v_sum").alias("v_sum"), F.sum("n").alias("n"))
     last_month = target_days.agg(F.max(F.trunc("target_date", "month"))).scalar()
-    dense = (monthly.groupBy(key).agg(F.min("month_start").alias("first_month"))
-             .select(key, F.explode(F.sequence("first_month", last_month, F.expr("INTERVAL 1 MONTH")))
+    dense = (monthly.groupBy(*keys).agg(F.min("month_start").alias("first_month"))
+             .select(*keys, F.explode(F.sequence("first_month", last_month, F.expr("INTERVAL 1 MONTH")))
                      .alias("month_start")))
-    w = (Window.partitionBy(key).orderBy("month_start")
+    w = (Window.partitionBy(*keys).orderBy("month_start")
          .rowsBetween(Window.unboundedPreceding, -1))
-    cumulative = (dense.join(monthly, [key, "month_start"], "left")
-                  .select(key, "month_start",
+    cumulative = (dense.join(monthly, [*keys, "month_start"], "left")
+                  .select(*keys, "month_start",
                           F.coalesce(F.sum("v_sum").over(w), F.lit(0.0)).alias("v_before"),
                           F.coalesce(F.sum("n").over(w), F.lit(0)).alias("n_before")))
     months = target_days.select("target_date", F.trunc("target_date", "month").alias("month_start"))
-    whole_months = months.join(cumulative, "month_start").select(key, "target_date", "v_before", "n_before")
+    whole_months = months.join(cumulative, "month_start").select(*keys, "target_date", "v_before", "n_before")
     month_days = (months.where(F.col("target_date") > F.col("month_start"))
                   .select("target_date", F.explode(F.sequence(
                       F.col("month_start"), F.date_sub("target_date", 1))).alias("obs_date")))
     partial = (daily.join(month_days, "obs_date")
-               .select(key, "target_date", F.col("v_sum").alias("v_before"), F.col("n").alias("n_before")))
+               .select(*keys, "target_date", F.col("v_sum").alias("v_before"), F.col("n").alias("n_before")))
     return (whole_months.unionByName(partial)
-            .groupBy(key, "target_date")
+            .groupBy(*keys, "target_date")
             .agg(F.sum("v_before").alias("v_before"), F.sum("n_before").alias("n_before")))
 
 
@@ -245,40 +246,48 @@ def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: Da
     """Additive-kernel forecasts: weight = k(distance) + k(day gap) + k(hour gap).
 
     Every earlier reading keeps weight, so the sum is split into three terms
-    that each need one kernel only (see the module notes).
+    that each need one kernel only (see the module notes).  The three daily
+    series (per station, per reading hour, all stations) come from one
+    aggregation of the folded history, tagged by series, and the two as-of
+    series share one running-total pass.
     """
     coords = station_coordinates(stations)
-    tgt = _with_history(targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
-                                       "target_date"), temps, stations)
-    target_days = tgt.select("target_date").distinct()
     span = _target_span(targets)
-    # Every earlier reading counts, and three terms read the folded history:
-    # fold it once and checkpoint it to the shared folder, so the readings
+    # Every earlier reading counts, and all terms read the folded history:
+    # fold it once and write it to the shared work folder, so the readings
     # are scanned once and later stages do not depend on that scan.
-    work_root(temps.sparkSession)
-    history = hourly_history(temps, stations, before=span[1] if span else None).checkpoint()
+    history = materialize(hourly_history(temps, stations, before=span[1] if span else None), "forecast_history")
+    first_date = history.agg(F.min("obs_date")).scalar()
+    tgt = (targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), "target_date")
+           .where(F.col("target_date") > first_date))
+    target_days = tgt.select("target_date").distinct()
+
+    series = F.explode(F.array(
+        F.struct(F.lit("station").alias("series"), F.col("station").alias("id")),
+        F.struct(F.lit("hour").alias("series"), F.col("obs_hour").cast("bigint").alias("id")),
+        F.struct(F.lit("day").alias("series"), F.lit(0).cast("bigint").alias("id"))))
+    daily = (history.select(series.alias("k"), "obs_date", "v_sum", "n")
+             .groupBy(F.col("k.series").alias("series"), F.col("k.id").alias("id"), "obs_date")
+             .agg(F.sum("v_sum").alias("v_sum"), F.sum("n").alias("n")))
+    before = _before_totals(daily.where(F.col("series") != "day"), ["series", "id"], target_days)
 
     # Distance term: per station, everything it read before the target day.
-    station_daily = history.groupBy("station", "obs_date").agg(F.sum("v_sum").alias("v_sum"),
-                                                              F.sum("n").alias("n"))
-    station_before = _before_totals(station_daily, "station", target_days)
     k_dist = gaussian(haversine_km("t_lat", "t_lon", "lat", "lon"), width_km)
-    dist_term = (station_before.join(coords, "station").join(tgt, "target_date")
+    dist_term = (before.where(F.col("series") == "station").withColumnRenamed("id", "station")
+                 .join(coords, "station").join(tgt, "target_date")
                  .groupBy("target_id")
                  .agg(F.sum(k_dist * F.col("v_before")).alias("d_v"), F.sum(k_dist * F.col("n_before")).alias("d_n")))
 
     # Day term: only the days where the day kernel is not exactly zero.
-    all_daily = history.groupBy("obs_date").agg(F.sum("v_sum").alias("v_sum"), F.sum("n").alias("n"))
     k_day = gaussian(F.col("day_gap"), width_days)
-    day_term = (all_daily.join(_earlier_days(target_days, vanishing_gap(width_days)), "obs_date")
+    day_term = (daily.where(F.col("series") == "day")
+                .join(_earlier_days(target_days, vanishing_gap(width_days)), "obs_date")
                 .groupBy("target_date")
                 .agg(F.sum(k_day * F.col("v_sum")).alias("g_v"), F.sum(k_day * F.col("n")).alias("g_n")))
 
     # Hour term: per reading hour, everything read before the target day.
-    hour_daily = history.groupBy("obs_hour", "obs_date").agg(F.sum("v_sum").alias("v_sum"),
-                                                             F.sum("n").alias("n"))
-    hour_before = _before_totals(hour_daily, "obs_hour", target_days)
-    spread = hour_before.select("*", F.explode(_ints(hours)).alias("hour"))
+    spread = (before.where(F.col("series") == "hour").withColumnRenamed("id", "obs_hour")
+              .select("*", F.explode(_ints(hours)).alias("hour")))
     k_time = gaussian(F.abs(F.col("hour") - F.col("obs_hour")) * 3600, width_s)
     hour_term = (spread.groupBy("target_date", "hour")
                  .agg(F.sum(k_time * F.col("v_before")).alias("t_v"), F.sum(k_time * F.col("n_before")).alias("t_n")))

@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwx.session import path_exists, work_root
+from stationwx.session import path_exists
 from stationwx.sources.lines import judge_reading_lines, judge_region_lines, judge_station_lines
-from stationwx.sources.sinks import write_table
+from stationwx.sources.sinks import materialize, write_table
 from stationwx.operators.quality import READING_COLUMNS, latest_versions
 
 # --- readings partitioned by year ----------------------------------------------------
@@ -76,8 +76,8 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
       pending ones are written to the quarantine table (one partition per
       delivery, so writing them again replaces rather than repeats).
     * Only the years the pending versions touch are read, merged and
-      rewritten; the merged years are checkpointed first so that the
-      rewrite does not read the files it replaces.  All pending deliveries
+      rewritten; the merged years are staged in the work folder first so
+      that the rewrite does not read the files it replaces.  All pending deliveries
       merge at once, which equals applying them one by one in
       ``received_at`` order because the merge rule is order-free.
     * The ledger records the deliveries after the table is written; a stop
@@ -85,7 +85,6 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
 
     Returns the whole merged table.
     """
-    work_root(spark)  # checkpoints go to the session's shared checkpoint folder
     temp_lines = lines.where(F.col("file_kind") == "temperature")
     if path_exists(spark, ledger_path):
         temp_lines = temp_lines.join(spark.read.parquet(ledger_path).select("delivery_id"), "delivery_id",
@@ -109,7 +108,8 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
         years = [r[0] for r in versions.select(F.year("obs_date").alias("y")).distinct().collect()]
         if years:
             current = spark.read.parquet(table_path).where(F.col("year").isin(years))
-            merged = _year_partitioned(merge_versions(current, versions)).checkpoint()
+            # Staged first, so that the rewrite does not read the files it replaces.
+            merged = materialize(_year_partitioned(merge_versions(current, versions)), "merged_years")
             write_table(merged, table_path, ["year"], only_present_partitions=True)
 
     stamp = applied_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

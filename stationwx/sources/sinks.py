@@ -69,3 +69,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under the work root and read it back.
+
+    Cuts the lineage: later stages read the written files, which survive the
+    loss of the executors that computed them, and several branches of a plan
+    can read one result without computing it again.
+    """
+    from stationwx.session import run_folder
+    return write_table(df, run_folder(df.sparkSession, name))
