@@ -2,7 +2,9 @@
 
 import pytest
 
+from stationwx.operators import regional, temperature
 from stationwx.plans import jobs
+from stationwx.sources.tables import WeatherTables
 
 
 def _plan(df):
@@ -39,7 +41,16 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_extreme_readings_broadcast_the_yearly_extremes(spark, data_dir):
-    from stationwx.operators.temperature import yearly_extreme_readings
-    from stationwx.sources.tables import WeatherTables
-    plan = _plan(yearly_extreme_readings(WeatherTables(spark, f"{data_dir}/sf0.001").temperature))
+    plan = _plan(temperature.yearly_extreme_readings(WeatherTables(spark, f"{data_dir}/sf0.001").temperature))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("build", [
+    lambda t: regional.monthly_anomaly(t.temperature, t.region_stations),
+    lambda t: regional.county_anomaly(t.temperature, t.region_stations),
+    lambda t: temperature.daily_extremes(t.temperature),
+    lambda t: temperature.station_monthly_mean(t.temperature),
+])
+def test_readings_scanned_once(spark, data_dir, build):
+    plan = _plan(build(WeatherTables(spark, f"{data_dir}/sf0.001")))
+    assert plan.count("temperature_readings.parquet") == 1
