@@ -50,15 +50,16 @@ def delivery_versions(lines: DataFrame) -> DataFrame:
 def merge_versions(*frames: DataFrame) -> DataFrame:
     """The preferred version of every key among all given versions.
 
-    The merged rows are then range-partitioned on the observation date: with
-    one row per key there is no hot key left, tasks are balanced, and each
-    holds a contiguous span of days, so writing by year makes few files.
+    The merged rows are then range-partitioned on (date, station, time):
+    with one row per key there is no hot key left, a busy day can still be
+    split between tasks, and each task holds a contiguous span of days, so
+    writing by year makes few files.
     """
     union = None
     for frame in frames:
         part = frame.select(*READING_COLUMNS)
         union = part if union is None else union.unionByName(part)
-    return latest_versions(union).select(*READING_COLUMNS).repartitionByRange("obs_date")
+    return latest_versions(union).select(*READING_COLUMNS).repartitionByRange("obs_date", "station", "obs_time")
 
 
 def _year_partitioned(df: DataFrame) -> DataFrame:
