@@ -25,30 +25,42 @@ def _t(spark: SparkSession, folder: str) -> WeatherTables:
 # --- yearly extremes and threshold counts ---------------------------------------------
 
 def yearly_temperature_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest and lowest reading of each year 1950-2014 with its station.
+
+    Also written as a table and one sorted text folder per kind.
+    """
     out = run_folder(spark, "yearly_temperature_extremes")
     return exports.yearly_extremes_folders(_t(spark, folder).temperature, out).select(
         "year", "kind", "station", "value")
 
 
 def yearly_extreme_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading equal to its year's highest or lowest value, ties and repeats kept.
+
+    The 'max' rows are also written as a text folder.
+    """
     out = run_folder(spark, "yearly_extreme_readings")
     return exports.extreme_readings_folder(_t(spark, folder).temperature, out).select(
         "year", "kind", "station", "value")
 
 
 def yearly_extremes_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly extremes as text lines in the tuple and named-row layouts, one folder per kind and layout."""
     return exports.yearly_extremes_lines(_t(spark, folder).temperature, run_folder(spark, "yearly_extremes_text"))
 
 
 def yearly_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest and highest value of each year 1950-2014, without stations."""
     return temperature.yearly_range(_t(spark, folder).temperature)
 
 
 def monthly_readings_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings above 10 degrees per month of 1950-2014."""
     return temperature.monthly_count_above(_t(spark, folder).temperature)
 
 
 def station_monthly_readings_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings above 10 degrees per station and month of 1950-2014."""
     return temperature.station_monthly_count_above(_t(spark, folder).temperature)
 
 
@@ -63,15 +75,18 @@ def station_monthly_readings_above_threshold_all_years(spark: SparkSession, fold
 
 
 def monthly_warm_station_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stations with a reading above 10 degrees per month of 1950-2014, largest first."""
     result = temperature.monthly_stations_above(_t(spark, folder).temperature)
     return result.orderBy(F.col("n_stations").desc(), "year", "month")
 
 
 def monthly_warm_station_count_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct warm-station count answered by one parameterised SQL statement over a named view."""
     return sql.monthly_warm_station_count_sql(spark, _t(spark, folder).temperature)
 
 
 def approx_monthly_warm_station_count(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct warm stations per month, for very large inputs."""
     result = temperature.approx_monthly_stations_above(_t(spark, folder).temperature)
     return result.orderBy(F.col("n_stations").desc(), "year", "month")
 
@@ -79,63 +94,77 @@ def approx_monthly_warm_station_count(spark: SparkSession, folder: str) -> DataF
 # --- daily and monthly statistics --------------------------------------------------------
 
 def daily_temperature_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's lowest and highest value per day and their midpoint, written as a daily table."""
     result = temperature.daily_extremes(_t(spark, folder).temperature)
     return write_table(result, run_folder(spark, "daily_temperature_extremes"))
 
 
 def station_monthly_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of daily midranges per station and month of 1960-2014."""
     return temperature.station_monthly_mean(_t(spark, folder).temperature)
 
 
 def station_monthly_mean_temperature_rounded(spark: SparkSession, folder: str) -> DataFrame:
+    """The station monthly means rounded to one decimal, also written as sorted text."""
     out = run_folder(spark, "station_monthly_mean_rounded")
     return exports.station_monthly_means_rounded(_t(spark, folder).temperature, out)
 
 
 def top_station_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 warmest station-months of 1960-2014."""
     return temperature.top_station_monthly_means(_t(spark, folder).temperature)
 
 
 def station_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest value ever read at each station."""
     return temperature.station_max(_t(spark, folder).temperature)
 
 
 def station_temperature_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's all-time highest and lowest value, first and last day reached, and how often."""
     return temperature.station_temperature_records(_t(spark, folder).temperature)
 
 
 def station_data_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings, days with data and share of calendar days covered per station and month."""
     return temperature.station_data_coverage(_t(spark, folder).temperature)
 
 
 def station_daily_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact precipitation total per station and day."""
     return precipitation.daily_total(_t(spark, folder).precipitation)
 
 
 def station_max_daily_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's wettest day total."""
     return precipitation.station_max_daily_total(_t(spark, folder).precipitation)
 
 
 def station_monthly_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact precipitation total per station and month of 1993-2016."""
     return precipitation.station_monthly_total(_t(spark, folder).precipitation)
 
 
 def station_monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """Station months with mean temperature and precipitation total, where either exists."""
     t = _t(spark, folder)
     return summary.station_monthly_climate(t.temperature, t.precipitation)
 
 
 def station_yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and year: extremes, mean of monthly means, days with data, precipitation."""
     t = _t(spark, folder)
     return summary.station_yearly_summary(t.temperature, t.precipitation)
 
 
 def hot_wet_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose all-time maximum lies in 25-30 degrees and wettest day in 100-200 mm; also as text."""
     t = _t(spark, folder)
     return exports.hot_wet_stations(t.temperature, t.precipitation, run_folder(spark, "hot_wet_stations"))
 
 
 def hot_wet_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """In-band temperature readings taken on in-band precipitation days of the same station; also as text."""
     t = _t(spark, folder)
     return exports.hot_wet_readings(t.temperature, t.precipitation, run_folder(spark, "hot_wet_readings"))
 
@@ -143,38 +172,45 @@ def hot_wet_readings(spark: SparkSession, folder: str) -> DataFrame:
 # --- regions ---------------------------------------------------------------------------
 
 def region_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings of the default region's listed stations, each reading once."""
     t = _t(spark, folder)
     return regional.in_region(t.temperature, regional.region_members(t.region_stations))
 
 
 def regional_monthly_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean monthly precipitation of the default region's reporting stations, 1993-2016; also as text."""
     t = _t(spark, folder)
     return exports.regional_precipitation(t.precipitation, t.region_stations,
                                           run_folder(spark, "regional_monthly_precipitation"))
 
 
 def regional_monthly_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Unweighted mean of the default region's station monthly means, 1950-2014."""
     t = _t(spark, folder)
     return regional.regional_monthly_mean(t.temperature, t.region_stations)
 
 
 def regional_climatology(spark: SparkSession, folder: str) -> DataFrame:
+    """The default region's 1950-1980 mean per calendar month."""
     t = _t(spark, folder)
     return regional.regional_climatology(t.temperature, t.region_stations)
 
 
 def regional_climatology_fixed_divisor(spark: SparkSession, folder: str) -> DataFrame:
+    """The default region's baseline as baseline sums divided by 30, in whole degrees."""
     t = _t(spark, folder)
     return regional.regional_climatology(t.temperature, t.region_stations, fixed_divisor=30)
 
 
 def regional_temperature_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """The default region's monthly mean minus its calendar-month baseline, 1950-2014; also as text."""
     t = _t(spark, folder)
     return exports.regional_anomaly(t.temperature, t.region_stations,
                                     run_folder(spark, "regional_temperature_anomaly"))
 
 
 def regional_temperature_anomaly_fixed_divisor(spark: SparkSession, folder: str) -> DataFrame:
+    """The anomaly against the whole-degree divided-by-30 baseline, to two decimals; also as text."""
     t = _t(spark, folder)
     return exports.regional_anomaly(t.temperature, t.region_stations,
                                     run_folder(spark, "regional_temperature_anomaly_fixed"),
@@ -182,21 +218,25 @@ def regional_temperature_anomaly_fixed_divisor(spark: SparkSession, folder: str)
 
 
 def county_monthly_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean monthly precipitation of every county's reporting members, 1993-2016."""
     t = _t(spark, folder)
     return regional.county_monthly_precip(t.precipitation, t.region_stations)
 
 
 def county_climatology(spark: SparkSession, folder: str) -> DataFrame:
+    """Every county's 1950-1980 baseline per calendar month, with the years behind it."""
     t = _t(spark, folder)
     return regional.county_climatology(t.temperature, t.region_stations)
 
 
 def county_temperature_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """Every county's monthly mean and anomaly against its own baseline, 1950-2014."""
     t = _t(spark, folder)
     return regional.county_anomaly(t.temperature, t.region_stations)
 
 
 def yearly_extremes_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Every county's highest and lowest value per year with its station, 1950-2014."""
     t = _t(spark, folder)
     return regional.county_yearly_extremes(t.temperature, t.region_stations)
 
@@ -204,60 +244,72 @@ def yearly_extremes_by_county(spark: SparkSession, folder: str) -> DataFrame:
 # --- forecasts -------------------------------------------------------------------------
 
 def station_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle distance from every placeable station to the default forecast place."""
     return forecast.station_distances(_t(spark, folder).stations)
 
 
 def forecast_reading_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit table of one forecast: each earlier reading per hour with its gaps and kernel values."""
     t = _t(spark, folder)
     return forecast.reading_weights(t.temperature, t.stations)
 
 
 def kernel_forecast_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-kernel forecast for the default place and day at hours 4-24."""
     t = _t(spark, folder)
     return forecast.kernel_forecast(t.temperature, t.stations)
 
 
 def kernel_forecast_additive(spark: SparkSession, folder: str) -> DataFrame:
+    """Additive-kernel forecast for the default place and day at hours 4-24."""
     t = _t(spark, folder)
     return forecast.kernel_forecast(t.temperature, t.stations, combine="sum")
 
 
 def truncated_kernel_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The product-kernel forecast skipping readings whose kernels are below 1e-20."""
     t = _t(spark, folder)
     return forecast.kernel_forecast(t.temperature, t.stations, min_weight=forecast.truncation_weight())
 
 
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast as labelled report lines, temperatures to two decimals."""
     t = _t(spark, folder)
     return forecast.forecast_report(forecast.kernel_forecast(t.temperature, t.stations))
 
 
 def kernel_forecast_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-kernel forecasts for the default place on every day of July 2013."""
     t = _t(spark, folder)
     return forecast.kernel_forecast_dates(t.temperature, t.stations)
 
 
 def batch_kernel_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-kernel forecasts for every row of the forecast targets table."""
     t = _t(spark, folder)
     return forecast.forecast_targets(t.temperature, t.stations, t.forecast_targets)
 
 
 def batch_kernel_forecast_additive(spark: SparkSession, folder: str) -> DataFrame:
+    """Additive-kernel forecasts for every row of the forecast targets table."""
     t = _t(spark, folder)
     return forecast.forecast_targets(t.temperature, t.stations, t.forecast_targets, combine="sum")
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts at targets on stations against what the station read at that hour."""
     t = _t(spark, folder)
     return forecast.forecast_backtest(t.temperature, t.stations, t.forecast_targets)
 
 
 def kernel_width_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest mean absolute error for each of 36 kernel width combinations."""
     t = _t(spark, folder)
     return forecast.width_grid_search(t.temperature, t.stations, t.forecast_targets)
 
 
 def kernel_width_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The kernel widths with the smallest backtest error."""
     t = _t(spark, folder)
     return forecast.best_widths(forecast.width_grid_search(t.temperature, t.stations, t.forecast_targets))
 
@@ -265,57 +317,69 @@ def kernel_width_selection(spark: SparkSession, folder: str) -> DataFrame:
 # --- delivered lines and data quality ------------------------------------------------------
 
 def parse_temperature_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid delivered temperature lines as typed readings."""
     return lines.parse_temperature_lines(_t(spark, folder).delivery_lines)
 
 
 def parse_precipitation_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid delivered precipitation lines as typed readings; the hour may be missing."""
     return lines.parse_precipitation_lines(_t(spark, folder).delivery_lines)
 
 
 def parse_station_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid delivered station-register lines as coordinates."""
     return lines.parse_station_lines(_t(spark, folder).delivery_lines)
 
 
 def parse_region_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid delivered regional-list lines as (region, station) pairs."""
     return lines.parse_region_lines(_t(spark, folder).delivery_lines)
 
 
 def rejected_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered line its kind's reader rejects, with the first failed check, as a table."""
     result = lines.rejected_delivery_lines(_t(spark, folder).delivery_lines)
     return write_table(result, run_folder(spark, "rejected_delivery_lines"))
 
 
 def current_temperature_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of each temperature reading key, with its number of versions, as a table."""
     result = quality.current_readings(_t(spark, folder).temperature)
     return write_table(result, run_folder(spark, "current_temperature_readings"))
 
 
 def current_precipitation_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of each precipitation reading key, with its number of versions, as a table."""
     result = quality.current_readings(_t(spark, folder).precipitation)
     return write_table(result, run_folder(spark, "current_precipitation_readings"))
 
 
 def duplicate_reading_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading keys that occur more than once, exact repeats told from conflicting values."""
     return quality.duplicate_reading_groups(_t(spark, folder).temperature)
 
 
 def orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of stations missing from the register, per kind and station."""
     t = _t(spark, folder)
     return quality.orphan_readings(t.temperature, t.precipitation, t.stations)
 
 
 def station_coordinate_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose coordinates are missing, placeholder zeros or out of range."""
     return quality.station_coordinate_issues(_t(spark, folder).stations)
 
 
 # --- table maintenance -----------------------------------------------------------------
 
 def readings_by_year_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings written as a year-partitioned table, with per-year counts."""
     out = run_folder(spark, "readings_by_year")
     return maintenance.write_readings_by_year(_t(spark, folder).temperature, f"{out}/temperature_readings")
 
 
 def delivery_ingest_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered temperature lines merged into a year-partitioned readings table, latest version winning."""
     t = _t(spark, folder)
     out = run_folder(spark, "delivery_ingest")
     return maintenance.apply_deliveries(spark, t.delivery_lines, f"{out}/temperature_readings",
@@ -324,6 +388,7 @@ def delivery_ingest_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered register lines merged into the station table."""
     t = _t(spark, folder)
     out = run_folder(spark, "station_register")
     write_table(maintenance.register_rejects(t.delivery_lines), f"{out}/rejected_lines")
@@ -332,6 +397,7 @@ def station_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_list_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Each county's list replaced by its latest delivered list file."""
     t = _t(spark, folder)
     out = run_folder(spark, "region_lists")
     write_table(maintenance.region_rejects(t.delivery_lines), f"{out}/rejected_lines")
@@ -340,6 +406,7 @@ def region_list_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_hoc_sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
+    """An example question in SQL over the tables registered as views."""
     t = _t(spark, folder)
     sql.register_views(spark, temperature_readings=t.temperature, precipitation_readings=t.precipitation,
                        stations=t.stations, region_stations=t.region_stations)
