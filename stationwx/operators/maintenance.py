@@ -30,7 +30,8 @@ def write_readings_by_year(readings: DataFrame, table_path: str) -> DataFrame:
     min_date, max_date``.  Spark sorts each task's rows by year before
     writing, so a task keeps one file open at a time.
     """
-    table = write_table(readings.withColumn("year", F.year("obs_date").cast("int")), table_path, ["year"])
+    table = write_table(readings.withColumn("year", F.year("obs_date").cast("int")), table_path, ["year"],
+                        replace="all")
     return table.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("station").alias("n_stations"),
         F.min("obs_date").alias("min_date"), F.max("obs_date").alias("max_date")).select(
@@ -111,7 +112,7 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
             current = spark.read.parquet(table_path).where(F.col("year").isin(years))
             # Staged first, so that the rewrite does not read the files it replaces.
             merged = materialize(_year_partitioned(merge_versions(current, versions)), "merged_years")
-            write_table(merged, table_path, ["year"], only_present_partitions=True)
+            write_table(merged, table_path, ["year"], replace="partitions")
 
     stamp = applied_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ledger = temp_lines.groupBy("delivery_id").agg(
