@@ -68,15 +68,3 @@ def obs_hour(time_col: str | Column = "obs_time") -> Column:
 def _hour_text_to_int(text: Column) -> Column:
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(r"^[0-9]{1,9}$"), trimmed.cast("int"))
-
-
-def epoch_day(date_col: str | Column) -> Column:
-    """Days since 1970-01-01 of a date, independent of the session time zone."""
-    col = F.col(date_col) if isinstance(date_col, str) else date_col
-    return F.unix_date(col)
-
-
-def utc_epoch_day(ts_col: str | Column) -> Column:
-    """The UTC calendar day of a timestamp as days since 1970-01-01."""
-    col = F.col(ts_col) if isinstance(ts_col, str) else ts_col
-    return F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int")

@@ -31,7 +31,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationwx.functions.calendar import as_date, obs_hour
+from stationwx.functions.calendar import as_date, before_date, obs_hour
 from stationwx.functions.geo import has_coordinates, haversine_km
 from stationwx.functions.kernels import (DEFAULT_DATE, DEFAULT_HOURS, DEFAULT_LAT, DEFAULT_LON,
                                          DEFAULT_WIDTH_DAYS, DEFAULT_WIDTH_KM, DEFAULT_WIDTH_S,
@@ -348,7 +348,7 @@ def reading_gaps(readings: DataFrame, date=DEFAULT_DATE, hours=DEFAULT_HOURS) ->
     midnight.  The pairing is a bounded fan-out: one row per reading and hour.
     """
     day = as_date(date)
-    rows = readings.where(F.col("obs_date") < F.lit(day))
+    rows = before_date(readings, day)
     if "obs_hour" not in rows.columns:
         rows = rows.withColumn("obs_hour", obs_hour("obs_time"))
     rows = rows.select("*", F.explode(_ints(hours)).alias("hour"))
@@ -376,7 +376,7 @@ def reading_weights(temps: DataFrame, stations: DataFrame, lat: float = DEFAULT_
 
     This is the audit table of one forecast, one row per reading and hour.
     """
-    readings = (temps.where(F.col("value").isNotNull() & (F.col("obs_date") < F.lit(as_date(date))))
+    readings = (before_date(temps.where(F.col("value").isNotNull()), date)
                 .select("station", "obs_date", obs_hour("obs_time").alias("obs_hour"), "value"))
     placed = with_distance(readings, station_distances(stations, lat, lon))
     scored = kernel_weights(reading_gaps(placed, date, hours), width_km, width_days, width_s)
