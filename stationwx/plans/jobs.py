@@ -316,30 +316,54 @@ def kernel_width_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- delivered lines and data quality ------------------------------------------------------
 
+def _parse_with_quarantine(spark: SparkSession, folder: str, kind: str, columns: list[str]) -> DataFrame:
+    """Judge one kind's lines once; write the rejected ones to a quarantine table, return the accepted."""
+    judges = {
+        "temperature": lambda df: lines.judge_reading_lines(df, time_required=True),
+        "precipitation": lambda df: lines.judge_reading_lines(df, time_required=False),
+        "stations": lines.judge_station_lines,
+        "region": lines.judge_region_lines,
+    }
+    out = run_folder(spark, f"parse_{kind}_lines")
+    of_kind = _t(spark, folder).delivery_lines.where(F.col("file_kind") == kind)
+    judged = write_table(judges[kind](of_kind), f"{out}/judged")
+    write_table(judged.where(F.col("reason").isNotNull()).select(
+        "delivery_id", "line_no", "file_kind", "line", "reason"), f"{out}/rejected_delivery_lines")
+    return judged.where(F.col("reason").isNull()).select(*columns)
+
+
 def parse_temperature_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid delivered temperature lines as typed readings."""
-    return lines.parse_temperature_lines(_t(spark, folder).delivery_lines)
+    """Valid delivered temperature lines as typed readings; rejected lines go to a quarantine table."""
+    return _parse_with_quarantine(spark, folder, "temperature",
+                                  ["delivery_id", "line_no", "station", "obs_date", "obs_hour", "value"])
 
 
 def parse_precipitation_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Valid delivered precipitation lines as typed readings; the hour may be missing."""
-    return lines.parse_precipitation_lines(_t(spark, folder).delivery_lines)
+    return _parse_with_quarantine(spark, folder, "precipitation",
+                                  ["delivery_id", "line_no", "station", "obs_date", "obs_hour", "value"])
 
 
 def parse_station_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid delivered station-register lines as coordinates."""
-    return lines.parse_station_lines(_t(spark, folder).delivery_lines)
+    """Valid delivered station-register lines as coordinates; rejected lines go to a quarantine table."""
+    return _parse_with_quarantine(spark, folder, "stations", ["delivery_id", "line_no", "station", "lat", "lon"])
 
 
 def parse_region_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Valid delivered regional-list lines as (region, station) pairs."""
-    return lines.parse_region_lines(_t(spark, folder).delivery_lines)
+    return _parse_with_quarantine(spark, folder, "region", ["delivery_id", "line_no", "county", "station"])
 
 
 def rejected_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered line its kind's reader rejects, with the first failed check, as a table."""
-    result = lines.rejected_delivery_lines(_t(spark, folder).delivery_lines)
-    return write_table(result, run_folder(spark, "rejected_delivery_lines"))
+    """Every delivered line its kind's reader rejects, with the first failed check, as a table.
+
+    Written beside the accepted readings of both reading kinds.
+    """
+    delivered = _t(spark, folder).delivery_lines
+    out = run_folder(spark, "delivery_lines")
+    write_table(lines.parse_temperature_lines(delivered), f"{out}/temperature_readings")
+    write_table(lines.parse_precipitation_lines(delivered), f"{out}/precipitation_readings")
+    return write_table(lines.rejected_delivery_lines(delivered), f"{out}/rejected_delivery_lines")
 
 
 def current_temperature_readings(spark: SparkSession, folder: str) -> DataFrame:
