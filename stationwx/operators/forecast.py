@@ -46,6 +46,10 @@ GRID_WIDTH_S = (7200.0, 14400.0, 28800.0)
 
 BACKTEST_HOURS = tuple(range(4, 23, 2))
 
+# Day or distance kernel value below which the truncated forecast skips a
+# reading: about 68 days or 1020 km at the default widths instead of 273 days.
+TRUNCATION_WEIGHT = 1e-20
+
 
 def _doubles(values) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
@@ -432,8 +436,3 @@ def best_widths(grid: DataFrame) -> DataFrame:
     return (grid.where(F.col("mae").isNotNull())
             .orderBy("mae", "width_km", "width_days", "width_s").limit(1)
             .select("width_km", "width_days", "width_s", "mae", "n_pairs"))
-
-
-def truncation_weight() -> float:
-    """Kernel value below which the truncated forecast skips a reading."""
-    return 1e-20

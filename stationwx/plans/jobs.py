@@ -269,7 +269,7 @@ def kernel_forecast_additive(spark: SparkSession, folder: str) -> DataFrame:
 def truncated_kernel_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The product-kernel forecast skipping readings whose kernels are below 1e-20."""
     t = _t(spark, folder)
-    return forecast.kernel_forecast(t.temperature, t.stations, min_weight=forecast.truncation_weight())
+    return forecast.kernel_forecast(t.temperature, t.stations, min_weight=forecast.TRUNCATION_WEIGHT)
 
 
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:

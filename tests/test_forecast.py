@@ -29,7 +29,7 @@ def test_truncated_forecast_within_bound(spark, data_dir):
     t = WeatherTables(spark, f"{data_dir}/sf0.01")
     exact = {r.hour: r.temp for r in forecast.kernel_forecast(t.temperature, t.stations).collect()}
     trunc = {r.hour: r.temp for r in forecast.kernel_forecast(
-        t.temperature, t.stations, min_weight=forecast.truncation_weight()).collect()}
+        t.temperature, t.stations, min_weight=forecast.TRUNCATION_WEIGHT).collect()}
     assert set(exact) == set(trunc)
     for h, v in exact.items():
         assert (v is None) == (trunc[h] is None)
