@@ -204,8 +204,18 @@ def forecast_targets(temps: DataFrame, stations: DataFrame, targets: DataFrame,
         return forecast_targets_additive(temps, stations, targets, hours, width_km, width_days, width_s)
     if combine != "product":
         raise ValueError("combine must be 'product' or 'sum'")
-    return forecast_grid(temps, stations, targets, hours, (width_km,), (width_days,), (width_s,),
-                         min_weight).select("target_id", "hour", "temp")
+    result = forecast_grid(temps, stations, targets, hours, (width_km,), (width_days,), (width_s,),
+                           min_weight).select("target_id", "hour", "temp")
+    if min_weight <= 0:
+        return result
+    # Where truncation left no weight at all, the exact forecast decides: it
+    # is null only if every weight is exactly zero.  Only those targets are
+    # computed again, without truncation.
+    empty = result.where(F.col("temp").isNull()).select("target_id").distinct()
+    exact = forecast_grid(temps, stations, targets.join(empty, "target_id", "left_semi"), hours, (width_km,),
+                          (width_days,), (width_s,)).select("target_id", "hour", F.col("temp").alias("exact"))
+    return (result.join(exact, ["target_id", "hour"], "left")
+            .select("target_id", "hour", F.coalesce("temp", "exact").alias("temp")))
 
 
 # --- additive kernels ---------------------------------------------------------------

@@ -73,3 +73,21 @@ def test_grid_search_matches_single_width_backtest(spark, data_dir):
     assert len(best) == (1 if scored else 0)
     if scored:
         assert best[0].mae == min(r.mae for r in scored)
+
+
+def test_truncated_forecast_keeps_far_weights_where_nothing_is_near(spark):
+    from builders import readings, stations
+    # Made-up history: only readings 100 days before the target, beyond the truncation window.
+    t = readings(spark, """
+        1;2013-04-15;12:00:00;10.0
+        1;2013-04-15;13:00:00;12.0
+    """)
+    s = stations(spark, [(1, 58.4274, 14.826)])
+    exact = {r.hour: r.temp for r in forecast.kernel_forecast(t, s).collect()}
+    trunc = {r.hour: r.temp for r in forecast.kernel_forecast(
+        t, s, min_weight=forecast.TRUNCATION_WEIGHT).collect()}
+    assert set(exact) == set(trunc)
+    for h, v in exact.items():
+        assert (v is None) == (trunc[h] is None)
+        if v is not None:
+            assert trunc[h] == pytest.approx(v, rel=1e-4)
