@@ -262,27 +262,28 @@ def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: Da
     Every earlier reading keeps weight, so the sum is split into three terms
     that each need one kernel only (see the module notes).  The three daily
     series (per station, per reading hour, all stations) come from one
-    aggregation of the folded history, tagged by series, and the two as-of
-    series share one running-total pass.
+    aggregation of the folded readings, tagged by series and written once;
+    the two as-of series share one running-total pass.
     """
     coords = station_coordinates(stations)
     span = _target_span(targets)
-    # Every earlier reading counts, and all terms read the folded history:
-    # fold it once and write it to the shared work folder, so the readings
-    # are scanned once and later stages do not depend on that scan.
-    history = materialize(hourly_history(temps, stations, before=span[1] if span else None), "forecast_history")
-    first_date = history.agg(F.min("obs_date")).scalar()
-    tgt = (targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), "target_date")
-           .where(F.col("target_date") > first_date))
-    target_days = tgt.select("target_date").distinct()
-
+    history = hourly_history(temps, stations, before=span[1] if span else None)
     series = F.explode(F.array(
         F.struct(F.lit("station").alias("series"), F.col("station").alias("id")),
         F.struct(F.lit("hour").alias("series"), F.col("obs_hour").cast("bigint").alias("id")),
         F.struct(F.lit("day").alias("series"), F.lit(0).cast("bigint").alias("id"))))
-    daily = (history.select(series.alias("k"), "obs_date", "v_sum", "n")
-             .groupBy(F.col("k.series").alias("series"), F.col("k.id").alias("id"), "obs_date")
-             .agg(F.sum("v_sum").alias("v_sum"), F.sum("n").alias("n")))
+    # Every earlier reading counts, and every term reads these daily series:
+    # fold them once and write them to the shared work folder, so the
+    # readings are scanned once and no branch recomputes the fold.
+    daily = materialize(
+        history.select(series.alias("k"), "obs_date", "v_sum", "n")
+        .groupBy(F.col("k.series").alias("series"), F.col("k.id").alias("id"), "obs_date")
+        .agg(F.sum("v_sum").alias("v_sum"), F.sum("n").alias("n")), "forecast_daily_series")
+    first_date = daily.agg(F.min("obs_date")).scalar()
+    tgt = (targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), "target_date")
+           .where(F.col("target_date") > first_date))
+    target_days = tgt.select("target_date").distinct()
+
     before = _before_totals(daily.where(F.col("series") != "day"), ["series", "id"], target_days)
 
     # Distance term: per station, everything it read before the target day.
