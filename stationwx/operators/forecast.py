@@ -18,9 +18,9 @@ How it runs on Spark, for any number of targets:
   (target, hour of reading), and last over reading hours per forecast hour.
   No reading is ever paired with a target.
 * Additive kernels: every reading counts, but the sum splits into three
-  one-kernel sums.  The station and reading-hour terms are as-of running
-  sums (a window per station, or per hour, over daily totals), the day term
-  uses the same bounded day expansion.
+  one-kernel sums.  The station and reading-hour terms are as-of sums (a
+  dense monthly running total per station or hour, plus the days of the
+  target's month), the day term uses the same bounded day expansion.
 """
 
 from __future__ import annotations
