@@ -278,7 +278,7 @@ def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: Da
     daily = materialize(
         history.select(series.alias("k"), "obs_date", "v_sum", "n")
         .groupBy(F.col("k.series").alias("series"), F.col("k.id").alias("id"), "obs_date")
-        .agg(F.sum("v_sum").alias("v_sum"), F.sum("n").alias("n")), "forecast_daily_series")
+        .agg(F.sum("v_sum").alias("v_sum"), F.sum("n").alias("n")), "forecast_daily_series", ["series"])
     first_date = daily.agg(F.min("obs_date")).scalar()
     tgt = (targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), "target_date")
            .where(F.col("target_date") > first_date))

@@ -76,7 +76,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in a new folder under the work root and read it back.
 
     Cuts the lineage: later stages read the written files, which survive the
@@ -84,4 +84,4 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     can read one result without computing it again.
     """
     from stationwx.session import run_folder
-    return write_table(df, run_folder(df.sparkSession, name))
+    return write_table(df, run_folder(df.sparkSession, name), partition_by)
