@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwx.llm import bpe, decontamination, simhash, token_counts
+from stationwx.llm import bpe, context_mixing, decontamination, passages, quality_model, quality_rules, simhash, token_counts, warc
 
 TOKEN_LIMIT = 512
 SIMHASH_SHINGLE = 4
+ACCEPTED_SCORE = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +51,35 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of words, symbols and repetition in each document, and whether the quality rules keep it."""
+    return quality_rules.quality_rules(table(spark, folder, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document by a model fitted on the labelled ones that aren't held out."""
+    docs = table(spark, folder, "documents")
+    model = quality_model.train(docs, table(spark, folder, "labels"))
+    return quality_model.measured(docs, model).select(
+        "doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as read back from web archives written of all pages."""
+    return warc.read_records(warc.write_archives(table(spark, folder, "pages"))).drop("payload").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a word model and the mixed bit predictors, learned from those not held out."""
+    held_out = quality_model.held_out(F.col("doc_id"), part=1)
+    scores = context_mixing.language_scores(table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that nearly repeat one of an earlier document, and where."""
+    return passages.shared_passages(table(spark, folder, "documents"))
