@@ -40,8 +40,8 @@ def hashed(shingles: np.ndarray, seed: np.uint64) -> np.ndarray:
 
 def compact_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """The rows (left end, place of the least hash, right end) of all windows at least ``width`` wide; ends included."""
-    # Repeated hashes tie; random low bits break the ties, which keeps the tree flat.
-    noise = np.random.default_rng(len(hashes)).integers(0, int(NOISE), len(hashes), np.uint64)
+    # Repeated hashes tie; low bits made from the place break the ties, which keeps the tree flat.
+    noise = np.arange(1, len(hashes) + 1, dtype=np.uint64) * SEEDS[0] >> np.uint64(44)
     order = (hashes & ~NOISE) | noise
     found, open_ = [], [(0, len(hashes))] if len(hashes) >= width else []
     while open_:
@@ -148,7 +148,7 @@ def numbered(shingles: np.ndarray) -> np.ndarray:
     order = np.argsort(shingles, kind="stable")
     at = np.arange(len(order))
     first = np.maximum.accumulate(np.where(np.r_[True, np.diff(shingles[order]) != 0], at, 0))
-    found = shingles.view(np.uint64).copy()
+    found = shingles.astype(np.int64).view(np.uint64)
     found[order] += (at - first).astype(np.uint64) * SEEDS[0]
     return found
 
@@ -201,8 +201,9 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            shingles = [shingle_hashes(words_of(t), SHINGLE).view(np.int64) for t in texts(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shingles, pa.list_(pa.int64()))], ["doc", "shingles"])
+            # Half of each hash is enough to tell the shingles of two passages apart.
+            shingles = [(shingle_hashes(words_of(t), SHINGLE) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in texts(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shingles, pa.list_(pa.int32()))], ["doc", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc", "start", "end", "other_id", "other_start", "other_end", "similarity"]
@@ -217,7 +218,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names)
 
     source = docs.select(docs[key].cast("bigint").alias("doc"), docs[text].alias("text")).join(wanted, "doc", "left_semi")
-    shingles = materialize(source.mapInArrow(cut, "doc bigint, shingles array<bigint>"), "shingles")
+    shingles = materialize(source.mapInArrow(cut, "doc bigint, shingles array<int>"), "shingles")
     part = lambda start, end: F.slice("shingles", F.greatest(F.col(start), F.lit(0)).cast("int") + 1, (F.col(end) - F.greatest(F.col(start), F.lit(0)) + 1).cast("int"))
     others = found.join(shingles.withColumnRenamed("doc", "other_doc"), "other_doc").withColumn("b", part("other_start", "other_end")).drop("shingles")
     both = others.join(shingles, "doc").withColumn("a", part("start", "end")).select("doc", "other_doc", "start", "other_start", "a", "b")
