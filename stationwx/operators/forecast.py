@@ -83,12 +83,17 @@ def hourly_history(temps: DataFrame, stations: DataFrame, since=None, before=Non
         rows = rows.where(F.col("obs_date") >= F.lit(since))
     if before is not None:
         rows = rows.where(F.col("obs_date") < F.lit(before))
-    folded = (rows.select("station", "obs_date", obs_hour("obs_time").alias("obs_hour"), "value")
+    folded = (rows.select("station", "obs_date", _hour(temps).alias("obs_hour"), "value")
               .groupBy("station", "obs_date", "obs_hour")
               .agg(F.sum("value").alias("v_sum"), F.count(F.lit(1)).alias("n")))
     return folded.join(station_coordinates(stations).select("station"), "station", "left_semi")
 
 
+def _hour(temps: DataFrame) -> Column:
+    """The hour of readings from a table (``obs_time``) or from text (``obs_hour``)."""
+    return F.col("obs_hour") if "obs_hour" in temps.columns else obs_hour("obs_time")
+
+
 def first_history_date(temps: DataFrame, stations: DataFrame) -> Column:
     """The earliest day with a placeable reading, as a scalar subquery.
 
@@ -392,7 +397,7 @@ def reading_weights(temps: DataFrame, stations: DataFrame, lat: float = DEFAULT_
     This is the audit table of one forecast, one row per reading and hour.
     """
     readings = (before_date(temps.where(F.col("value").isNotNull()), date)
-                .select("station", "obs_date", obs_hour("obs_time").alias("obs_hour"), "value"))
+                .select("station", "obs_date", _hour(temps).alias("obs_hour"), "value"))
     placed = with_distance(readings, station_distances(stations, lat, lon))
     scored = kernel_weights(reading_gaps(placed, date, hours), width_km, width_days, width_s)
     return scored.select("station", "obs_date", "obs_hour", "value", "hour", "distance_km", "day_gap",
@@ -405,8 +410,11 @@ def observed_at_targets(temps: DataFrame, targets: DataFrame) -> DataFrame:
     """Mean same-day reading of each target's station per hour: ``target_id, hour, observed``."""
     placed = targets.where(F.col("station").isNotNull()).select("target_id", "station",
                                                                 F.col("target_date").alias("obs_date"))
+    span = _target_span(placed.withColumnRenamed("obs_date", "target_date"))
+    if span:
+        temps = temps.where(F.col("obs_date").between(F.lit(span[0]), F.lit(span[1])))
     readings = (temps.where(F.col("value").isNotNull())
-                .select("station", "obs_date", obs_hour("obs_time").alias("hour"), "value"))
+                .select("station", "obs_date", _hour(temps).alias("hour"), "value"))
     return (readings.join(placed, ["station", "obs_date"])
             .groupBy("target_id", "hour").agg(F.avg("value").alias("observed")))
 

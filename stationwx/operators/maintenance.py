@@ -74,29 +74,31 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
 
     * When the table does not exist yet it is built, in one pass, from the
       current versions of ``initial_readings`` and the pending deliveries.
-    * Deliveries already in the ledger are skipped; rejected lines of the
-      pending ones are written to the quarantine table (one partition per
-      delivery, so writing them again replaces rather than repeats).
+    * Every given line is merged, also of a delivery that was seen before:
+      its lines may arrive in parts, and merging one again changes nothing.
+      Rejected lines that the quarantine table lacks are added to it.
+    * A table folder without Spark's mark of a finished write is an error:
+      its first write was stopped, and readings could be missing from it.
     * Only the years the pending versions touch are read, merged and
       rewritten; the merged years are staged in the work folder first so
       that the rewrite does not read the files it replaces.  All pending deliveries
       merge at once, which equals applying them one by one in
       ``received_at`` order because the merge rule is order-free.
-    * The ledger records the deliveries after the table is written; a stop
-      in between re-applies them next time, which changes nothing.
+    * The ledger records, after the table is written, what was applied when.
 
     Returns the whole merged table.
     """
     temp_lines = lines.where(F.col("file_kind") == "temperature")
-    if path_exists(spark, ledger_path):
-        temp_lines = temp_lines.join(spark.read.parquet(ledger_path).select("delivery_id"), "delivery_id",
-                                     "left_anti")
+    if path_exists(spark, table_path) and not path_exists(spark, f"{table_path}/_SUCCESS"):
+        raise RuntimeError(f"the first write of {table_path} did not finish; build the table in another folder")
 
     judged = judge_reading_lines(temp_lines, time_required=True)
     rejected = judged.where(F.col("reason").isNotNull()).select(
         "delivery_id", "line_no", "file_kind", "line", "reason")
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("delivery_id").parquet(quarantine_path)
+    if path_exists(spark, f"{quarantine_path}/_SUCCESS"):
+        known = spark.read.parquet(quarantine_path).select("delivery_id", "line_no")
+        rejected = rejected.join(known, ["delivery_id", "line_no"], "left_anti").select(*rejected.columns)
+    rejected.write.mode("append").parquet(quarantine_path)
 
     versions = delivery_versions(temp_lines)
     if not path_exists(spark, table_path):

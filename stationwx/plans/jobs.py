@@ -267,9 +267,12 @@ def kernel_forecast_additive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def truncated_kernel_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The product-kernel forecast skipping readings whose kernels are below 1e-20."""
+    """The product-kernel forecast without the readings so old that their weight is zero in double precision.
+
+    Nothing with any weight is skipped, so it equals the exact forecast.
+    """
     t = _t(spark, folder)
-    return forecast.kernel_forecast(t.temperature, t.stations, min_weight=forecast.TRUNCATION_WEIGHT)
+    return forecast.kernel_forecast(t.temperature, t.stations)
 
 
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
