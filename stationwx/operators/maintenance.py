@@ -84,7 +84,8 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
       that the rewrite does not read the files it replaces.  All pending deliveries
       merge at once, which equals applying them one by one in
       ``received_at`` order because the merge rule is order-free.
-    * The ledger records, after the table is written, what was applied when.
+    * The ledger records, after the table is written, which deliveries, or
+      parts of them, were applied when.
 
     Returns the whole merged table.
     """
@@ -120,6 +121,9 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
     ledger = temp_lines.groupBy("delivery_id").agg(
         F.max("file_name").alias("file_name"), F.max("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("n_lines")).withColumn("applied_at", F.lit(stamp))
+    if path_exists(spark, f"{ledger_path}/_SUCCESS"):
+        part = ["delivery_id", "received_at", "n_lines"]
+        ledger = ledger.join(spark.read.parquet(ledger_path).select(part), part, "left_anti").select(ledger.columns)
     ledger.write.mode("append").parquet(ledger_path)
     return spark.read.parquet(table_path).select(*READING_COLUMNS)
 

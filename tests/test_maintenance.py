@@ -78,3 +78,15 @@ def test_region_list_refresh(spark):
         (21, "stations-A.csv", "region", 2, "bad", late)])
     got = sorted(tuple(r) for r in maintenance.region_list_refresh(stored, lines).collect())
     assert got == [("A", 5, "Five"), ("B", 4, "station 4")]
+
+
+def test_delivery_in_two_parts_equals_one(spark, data_dir, tmp_path):
+    t = WeatherTables(spark, f"{data_dir}/sf0.001")
+    paths = lambda name: [str(tmp_path / name / p) for p in ("table", "ledger", "quarantine")]
+    whole = maintenance.apply_deliveries(spark, t.delivery_lines, *paths("whole"), t.temperature)
+    for part in (0, 1):
+        lines = t.delivery_lines.where(f"line_no % 2 = {part}")
+        parts = maintenance.apply_deliveries(spark, lines, *paths("parts"), t.temperature)
+    assert _bag(parts) == _bag(whole)
+    rejected = [sorted(spark.read.parquet(paths(n)[2]).select("delivery_id", "line_no", "reason").collect()) for n in ("whole", "parts")]
+    assert rejected[0] == rejected[1]
