@@ -118,11 +118,12 @@ def prefix_counts(docs: DataFrame, vocabulary_path: str, budget: int | None = No
     at most ``budget`` tokens (null without a budget).  A null text counts as
     empty: 0 tokens and ``counts`` of one 0.  Other columns are not returned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_path))
+    # A worker keeps the counter, and the words it has met, for all tasks that it runs.
+    shared = docs.sparkSession.sparkContext.broadcast(PrefixCounter(Vocabulary.read(vocabulary_path)))
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(shared.value)
+        counter = shared.value
         for batch in slices(batches):
             found = texts(batch.column(1))
             counts = [counter.text(t) for t in found]
