@@ -29,6 +29,7 @@ NEVER = np.iinfo(np.int64).max
 # Words kept with their encoding by each Python worker, and the longest one worth keeping.
 CACHED_WORDS = 600_000
 CACHED_BYTES = 64
+SHORT_LENGTHS = (3, 2, 1)
 
 
 def byte_letters() -> dict[str, int]:
@@ -85,11 +86,14 @@ class Vocabulary:
         return cls(tokens, ids, merges, left, right, born, keys[order], ranks[order], special)
 
     def __post_init__(self) -> None:
-        # The longest token that begins, or ends, with each three bytes.
-        self.heads: dict[bytes, int] = {}
+        # The lengths, longest first, that tokens beginning with each four bytes have; and of the longest that ends with each three.
+        lengths: dict[bytes, dict[int, None]] = {}
         self.tails: dict[bytes, int] = {}
         for token in sorted(self.ids, key=len):
-            self.heads[token[:3]] = self.tails[token[-3:]] = len(token)
+            self.tails[token[-3:]] = len(token)
+            if len(token) >= 4:
+                lengths.setdefault(token[:4], {})[len(token)] = None
+        self.heads = {head: (*reversed(found), *SHORT_LENGTHS) for head, found in lengths.items()}
         self.made = np.array([made for _, made in self.merges.values()], np.int64)
         self.splitter = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
@@ -155,11 +159,11 @@ class Vocabulary:
         """A word cut greedily into the longest tokens."""
         found, start, ids, heads = [], 0, self.ids, self.heads
         while start < len(word):
-            end = min(len(word), start + heads.get(word[start:start + 3], 2))
-            while (token := ids.get(word[start:end])) is None:
-                end -= 1
+            for size in heads.get(word[start:start + 4], SHORT_LENGTHS):
+                if (token := ids.get(word[start:start + size])) is not None:
+                    break
             found.append(token)
-            start = end
+            start += size
         return found
 
     def merged_together(self, words: list[bytes]) -> list[list[int]]:
