@@ -27,11 +27,9 @@ def gaussian(x: Column, width: Column | float) -> Column:
     return F.exp(-F.pow(x.cast("double") / w, 2))
 
 
-def vanishing_gap(width: float, min_weight: float = 0.0) -> int:
-    """Smallest whole gap from which the kernel is below ``min_weight``.
+def vanishing_gap(width: float) -> int:
+    """A whole gap from which on the kernel is exactly 0.0 in double precision.
 
-    With ``min_weight=0`` the kernel is exactly 0.0 from this gap on, so a
-    product of kernels can skip those rows without changing any result.
+    A product of kernels can skip those rows without changing any result.
     """
-    exponent = _UNDERFLOW_EXPONENT if min_weight <= 0 else -math.log(min_weight)
-    return int(math.ceil(width * math.sqrt(exponent))) + 1
+    return int(math.ceil(width * math.sqrt(_UNDERFLOW_EXPONENT))) + 1

@@ -46,10 +46,6 @@ GRID_WIDTH_S = (7200.0, 14400.0, 28800.0)
 
 BACKTEST_HOURS = tuple(range(4, 23, 2))
 
-# Day or distance kernel value below which the truncated forecast skips a
-# reading: about 68 days or 1020 km at the default widths instead of 273 days.
-TRUNCATION_WEIGHT = 1e-20
-
 
 def _doubles(values) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
@@ -128,8 +124,23 @@ def place_targets(spark: SparkSession, lat: float, lon: float, dates) -> DataFra
         F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"), "target_date")
 
 
-def _with_history(targets: DataFrame, temps: DataFrame, stations: DataFrame) -> DataFrame:
-    """Targets that have at least one placeable reading strictly before their day."""
+def _has_history(temps: DataFrame, stations: DataFrame, since: dt.date | None, before: dt.date) -> bool:
+    """Whether any placeable reading lies in a span of days (``before`` excluded); stops at the first one found."""
+    rows = before_date(temps.where(F.col("value").isNotNull()), before)
+    if since is not None:
+        rows = rows.where(F.col("obs_date") >= F.lit(since))
+    return not rows.select("station").join(station_coordinates(stations), "station", "left_semi").isEmpty()
+
+
+def _with_history(targets: DataFrame, temps: DataFrame, stations: DataFrame, since: dt.date | None,
+                  first: dt.date | None) -> DataFrame:
+    """Targets that have at least one placeable reading strictly before their day.
+
+    A reading between ``since`` and the first target day settles it for all;
+    only without one is the whole history searched for its first day.
+    """
+    if first is not None and _has_history(temps, stations, since, first):
+        return targets.where(F.col("target_date").isNotNull())
     return targets.where(F.col("target_date") > first_history_date(temps, stations))
 
 
@@ -143,33 +154,26 @@ def _earlier_days(target_days: DataFrame, max_gap: int) -> DataFrame:
 # --- product kernels ----------------------------------------------------------------
 
 def forecast_grid(temps: DataFrame, stations: DataFrame, targets: DataFrame, hours=DEFAULT_HOURS,
-                  width_km=(DEFAULT_WIDTH_KM,), width_days=(DEFAULT_WIDTH_DAYS,), width_s=(DEFAULT_WIDTH_S,),
-                  min_weight: float = 0.0) -> DataFrame:
+                  width_km=(DEFAULT_WIDTH_KM,), width_days=(DEFAULT_WIDTH_DAYS,),
+                  width_s=(DEFAULT_WIDTH_S,)) -> DataFrame:
     """Product-kernel forecasts for every target, hour and combination of widths.
 
     Returns ``target_id, width_km, width_days, width_s, hour, temp``; ``temp``
     is null where all weights are 0, and targets without any earlier reading
-    have no rows.  ``min_weight > 0`` skips readings whose day or distance
-    kernel is below it (a truncated forecast); 0 keeps the result exact.
+    have no rows.
     """
     coords = station_coordinates(stations)
+    max_gap = max(vanishing_gap(w) for w in width_days)
+    first, before = _target_span(targets) or (None, None)
+    since = first and first - dt.timedelta(days=max_gap)
     tgt = _with_history(targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
-                                       "target_date"), temps, stations)
-
-    max_gap = max(vanishing_gap(w, min_weight) for w in width_days)
-    span = _target_span(targets)
-    if span is None:
-        since = before = None
-    else:
-        since, before = span[0] - dt.timedelta(days=max_gap), span[1]
+                                       "target_date"), temps, stations, since, first)
     history = hourly_history(temps, stations, since, before)
     days = _earlier_days(tgt.select("target_date").distinct(), max_gap)
     by_day = (history.join(days, "obs_date")
               .select("target_date", "station", "obs_hour", "v_sum", "n", "day_gap",
                       F.explode(_doubles(width_days)).alias("width_days")))
     k_day = gaussian(F.col("day_gap"), F.col("width_days"))
-    if min_weight > 0:
-        by_day = by_day.where(k_day >= F.lit(min_weight))
     per_station = (by_day.groupBy("target_date", "station", "obs_hour", "width_days")
                    .agg(F.sum(k_day * F.col("v_sum")).alias("a_v"), F.sum(k_day * F.col("n")).alias("a_n")))
 
@@ -178,8 +182,6 @@ def forecast_grid(temps: DataFrame, stations: DataFrame, targets: DataFrame, hou
                       haversine_km("t_lat", "t_lon", "lat", "lon").alias("distance_km"),
                       F.explode(_doubles(width_km)).alias("width_km")))
     k_dist = gaussian(F.col("distance_km"), F.col("width_km"))
-    if min_weight > 0:
-        placed = placed.where(k_dist >= F.lit(min_weight))
     per_hour = (placed.groupBy("target_id", "obs_hour", "width_days", "width_km")
                 .agg(F.sum(k_dist * F.col("a_v")).alias("b_v"), F.sum(k_dist * F.col("a_n")).alias("b_n")))
 
@@ -202,25 +204,14 @@ def forecast_grid(temps: DataFrame, stations: DataFrame, targets: DataFrame, hou
 
 def forecast_targets(temps: DataFrame, stations: DataFrame, targets: DataFrame, hours=DEFAULT_HOURS,
                      width_km: float = DEFAULT_WIDTH_KM, width_days: float = DEFAULT_WIDTH_DAYS,
-                     width_s: float = DEFAULT_WIDTH_S, combine: str = "product",
-                     min_weight: float = 0.0) -> DataFrame:
+                     width_s: float = DEFAULT_WIDTH_S, combine: str = "product") -> DataFrame:
     """Forecasts for every target: ``target_id, hour, temp``."""
     if combine == "sum":
         return forecast_targets_additive(temps, stations, targets, hours, width_km, width_days, width_s)
     if combine != "product":
         raise ValueError("combine must be 'product' or 'sum'")
-    result = forecast_grid(temps, stations, targets, hours, (width_km,), (width_days,), (width_s,),
-                           min_weight).select("target_id", "hour", "temp")
-    if min_weight <= 0:
-        return result
-    # Where truncation left no weight at all, the exact forecast decides: it
-    # is null only if every weight is exactly zero.  Only those targets are
-    # computed again, without truncation.
-    empty = result.where(F.col("temp").isNull()).select("target_id").distinct()
-    exact = forecast_grid(temps, stations, targets.join(empty, "target_id", "left_semi"), hours, (width_km,),
-                          (width_days,), (width_s,)).select("target_id", "hour", F.col("temp").alias("exact"))
-    return (result.join(exact, ["target_id", "hour"], "left")
-            .select("target_id", "hour", F.coalesce("temp", "exact").alias("temp")))
+    return forecast_grid(temps, stations, targets, hours, (width_km,), (width_days,), (width_s,)).select(
+        "target_id", "hour", "temp")
 
 
 # --- additive kernels ---------------------------------------------------------------
@@ -325,11 +316,45 @@ def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: Da
 def kernel_forecast(temps: DataFrame, stations: DataFrame, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON,
                     date=DEFAULT_DATE, hours=DEFAULT_HOURS, width_km: float = DEFAULT_WIDTH_KM,
                     width_days: float = DEFAULT_WIDTH_DAYS, width_s: float = DEFAULT_WIDTH_S,
-                    combine: str = "product", min_weight: float = 0.0) -> DataFrame:
-    """Forecast for one place and day: ``hour, temp``."""
-    targets = place_targets(temps.sparkSession, lat, lon, date)
-    return forecast_targets(temps, stations, targets, hours, width_km, width_days, width_s, combine,
-                            min_weight).select("hour", "temp")
+                    combine: str = "product") -> DataFrame:
+    """Forecast for one place and day, ``hour, temp``, in one pass over the readings.
+
+    Readings fold to one row per station and reading hour before they meet
+    the stations' distances, then to one row per reading hour.  Product
+    kernels read only the days whose kernel isn't exactly 0.0.  If no reading
+    with a place is among them, a look further back tells a history without
+    weight (``temp`` null) from none at all (no rows).
+    """
+    if combine not in ("product", "sum"):
+        raise ValueError("combine must be 'product' or 'sum'")
+    day = as_date(date)
+    rows = before_date(temps.where(F.col("value").isNotNull()), day)
+    if combine == "product":
+        since = day - dt.timedelta(days=vanishing_gap(width_days))
+        if not _has_history(temps, stations, since, day):
+            found = int(_has_history(temps, stations, None, since))
+            return temps.sparkSession.range(found).select(F.explode(_ints(hours)).alias("hour")).select(
+                F.col("hour").cast("int"), F.lit(None).cast("double").alias("temp"))
+        rows = rows.where(F.col("obs_date") >= F.lit(since))
+
+    k_day = gaussian(F.datediff(F.lit(day), F.col("obs_date")), width_days)
+    per_station = (rows.select("station", _hour(temps).alias("obs_hour"), "value", k_day.alias("k_day"))
+                   .groupBy("station", "obs_hour")
+                   .agg(F.sum("value").alias("v"), F.count(F.lit(1)).alias("n"),
+                        F.sum(F.col("k_day") * F.col("value")).alias("day_v"), F.sum("k_day").alias("day_n")))
+    k_place = gaussian(F.col("distance_km"), width_km)
+    placed = with_distance(per_station, station_distances(stations, lat, lon))
+    k_time = gaussian(F.abs(F.col("hour") - F.col("obs_hour")) * 3600, width_s)
+    if combine == "product":
+        sums = {x: F.sum(k_place * F.col(f"day_{x}")) for x in "vn"}
+        weighted = {x: k_time * F.col(x) for x in "vn"}
+    else:
+        sums = {x: F.sum(x) for x in "vn"} | {f"near_{x}": F.sum(k_place * F.col(x) + F.col(f"day_{x}")) for x in "vn"}
+        weighted = {x: F.col(f"near_{x}") + k_time * F.col(x) for x in "vn"}
+    per_hour = placed.groupBy("obs_hour").agg(*[total.alias(name) for name, total in sums.items()])
+    out = (per_hour.select("*", F.explode(_ints(hours)).alias("hour"))
+           .groupBy("hour").agg(F.sum(weighted["v"]).alias("num"), F.sum(weighted["n"]).alias("den")))
+    return out.select(F.col("hour").cast("int"), F.when(F.col("den") != 0, F.col("num") / F.col("den")).alias("temp"))
 
 
 def kernel_forecast_dates(temps: DataFrame, stations: DataFrame, lat: float = DEFAULT_LAT,

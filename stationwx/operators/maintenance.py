@@ -10,15 +10,19 @@ ledger entry can simply be run again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwx.session import path_exists
+from stationwx.session import list_folders, path_exists
 from stationwx.sources.lines import judge_reading_lines, judge_region_lines, judge_station_lines
-from stationwx.sources.sinks import materialize, write_table
+from stationwx.sources.sinks import write_table
+from stationwx.sources.tables import READINGS_SCHEMA
 from stationwx.operators.quality import READING_COLUMNS, latest_versions
 
+PUBLISHED_SCHEMA = "part string, run string"
+
 # --- readings partitioned by year ----------------------------------------------------
 
 
@@ -31,7 +35,7 @@ def write_readings_by_year(readings: DataFrame, table_path: str) -> DataFrame:
     writing, so a task keeps one file open at a time.
     """
     table = write_table(readings.withColumn("year", F.year("obs_date").cast("int")), table_path, ["year"],
-                        replace="all")
+                        replace=True)
     return table.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("station").alias("n_stations"),
         F.min("obs_date").alias("min_date"), F.max("obs_date").alias("max_date")).select(
@@ -67,6 +71,39 @@ def _year_partitioned(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("obs_date").cast("int"))
 
 
+def _published(spark: SparkSession, table_path: str) -> dict[str, str] | None:
+    """The year folders of the newest finished list, each with the run that wrote it; None before the first list."""
+    lists = f"{table_path}/published"
+    finished = [n for n in list_folders(spark, lists) if path_exists(spark, f"{lists}/{n}/_SUCCESS")]
+    if not finished:
+        return None
+    # One row per calendar year.
+    return {r.part: r.run for r in spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{lists}/{finished[-1]}").collect()}
+
+
+def _publish(spark: SparkSession, table_path: str, runs: dict[str, str]) -> None:
+    """Make a list of year folders the table's current state: it counts from the moment it is complete."""
+    lists = f"{table_path}/published"
+    number = max((int(n) for n in list_folders(spark, lists)), default=0) + 1
+    rows = spark.createDataFrame(sorted(runs.items()), PUBLISHED_SCHEMA)
+    rows.coalesce(1).write.mode("errorifexists").parquet(f"{lists}/{number:012d}")
+
+
+def _read_parts(spark: SparkSession, table_path: str, runs: dict[str, str]) -> DataFrame:
+    if not runs:
+        return spark.createDataFrame([], READINGS_SCHEMA)
+    return spark.read.schema(READINGS_SCHEMA).parquet(
+        *[f"{table_path}/runs/{run}/{part}" for part, run in sorted(runs.items())])
+
+
+def read_merged_readings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current state of a readings table that ``apply_deliveries`` keeps."""
+    runs = _published(spark, table_path)
+    if runs is None:
+        raise ValueError(f"no published readings table at {table_path}")
+    return _read_parts(spark, table_path, runs)
+
+
 def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, ledger_path: str,
                      quarantine_path: str, initial_readings: DataFrame | None = None,
                      applied_at: dt.datetime | None = None) -> DataFrame:
@@ -77,22 +114,20 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
     * Every given line is merged, also of a delivery that was seen before:
       its lines may arrive in parts, and merging one again changes nothing.
       Rejected lines that the quarantine table lacks are added to it.
-    * A table folder without Spark's mark of a finished write is an error:
-      its first write was stopped, and readings could be missing from it.
-    * Only the years the pending versions touch are read, merged and
-      rewritten; the merged years are staged in the work folder first so
-      that the rewrite does not read the files it replaces.  All pending deliveries
-      merge at once, which equals applying them one by one in
-      ``received_at`` order because the merge rule is order-free.
-    * The ledger records, after the table is written, which deliveries, or
+    * Only the years the pending versions touch are read, merged and written,
+      to new folders under ``runs/``.  A small list under ``published/`` then
+      names the folder of every year.  Readers follow the newest complete
+      list, so a run stopped at any point leaves the table as it was, and
+      running it again finishes the work.  Folders that no list names any
+      more stay until someone removes them.
+    * All pending deliveries merge at once, which equals applying them one by
+      one in ``received_at`` order because the merge rule is order-free.
+    * The ledger records, after the table is published, which deliveries, or
       parts of them, were applied when.
 
-    Returns the whole merged table.
+    One job at a time may write to a table.  Returns the whole merged table.
     """
     temp_lines = lines.where(F.col("file_kind") == "temperature")
-    if path_exists(spark, table_path) and not path_exists(spark, f"{table_path}/_SUCCESS"):
-        raise RuntimeError(f"the first write of {table_path} did not finish; build the table in another folder")
-
     judged = judge_reading_lines(temp_lines, time_required=True)
     rejected = judged.where(F.col("reason").isNotNull()).select(
         "delivery_id", "line_no", "file_kind", "line", "reason")
@@ -102,20 +137,19 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
     rejected.write.mode("append").parquet(quarantine_path)
 
     versions = delivery_versions(temp_lines)
-    if not path_exists(spark, table_path):
+    runs = _published(spark, table_path)
+    if runs is None:
         if initial_readings is None:
             raise ValueError(f"no readings table at {table_path} and no initial readings")
-        # A new table is built from the loaded readings and the pending
-        # deliveries in one pass.
-        write_table(_year_partitioned(merge_versions(initial_readings, versions)), table_path, ["year"])
+        runs, current = {}, initial_readings
     else:
         # The touched years are bounded by the calendar: a few hundred values at most.
-        years = [r[0] for r in versions.select(F.year("obs_date").alias("y")).distinct().collect()]
-        if years:
-            current = spark.read.parquet(table_path).where(F.col("year").isin(years))
-            # Staged first, so that the rewrite does not read the files it replaces.
-            merged = materialize(_year_partitioned(merge_versions(current, versions)), "merged_years")
-            write_table(merged, table_path, ["year"], replace="partitions")
+        touched = {f"year={r.year}" for r in versions.select(F.year("obs_date").alias("year")).distinct().collect()}
+        current = _read_parts(spark, table_path, {part: run for part, run in runs.items() if part in touched})
+    run = uuid.uuid4().hex
+    write_table(_year_partitioned(merge_versions(current, versions)), f"{table_path}/runs/{run}", ["year"])
+    written = [part for part in list_folders(spark, f"{table_path}/runs/{run}") if part.startswith("year=")]
+    _publish(spark, table_path, runs | dict.fromkeys(written, run))
 
     stamp = applied_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ledger = temp_lines.groupBy("delivery_id").agg(
@@ -125,7 +159,7 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
         part = ["delivery_id", "received_at", "n_lines"]
         ledger = ledger.join(spark.read.parquet(ledger_path).select(part), part, "left_anti").select(ledger.columns)
     ledger.write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(table_path).select(*READING_COLUMNS)
+    return read_merged_readings(spark, table_path)
 
 
 # --- station register -----------------------------------------------------------------

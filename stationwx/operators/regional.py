@@ -165,6 +165,15 @@ def county_monthly_precip(precip: DataFrame, region_stations: DataFrame, first_y
             .select("county", F.col("year").cast("int"), F.col("month").cast("int"), "mean_precip", "n_stations"))
 
 
+def county_precip_anomaly(precip: DataFrame, region_stations: DataFrame, first_year: int | None = 1993,
+                          last_year: int | None = 2016) -> DataFrame:
+    """Every county's monthly precipitation against its own mean for that calendar month over the same years."""
+    monthly = county_monthly_precip(precip, region_stations, first_year, last_year)
+    out = monthly.withColumn("baseline_precip", F.avg("mean_precip").over(Window.partitionBy("county", "month")))
+    return out.select("county", "year", "month", "mean_precip", "baseline_precip",
+                      (F.col("mean_precip") - F.col("baseline_precip")).alias("anomaly"))
+
+
 def county_monthly_mean(temps: DataFrame, region_stations: DataFrame, first_year: int | None = 1950,
                         last_year: int | None = 2014) -> DataFrame:
     """Every county's unweighted mean of its members' monthly means."""

@@ -30,6 +30,15 @@ def station_monthly_climate(temps: DataFrame, precip: DataFrame) -> DataFrame:
                       F.coalesce("n_precip_days", F.lit(0)).cast("bigint").alias("n_precip_days"))
 
 
+def covered_monthly_means(temps: DataFrame, min_coverage: float = 0.8) -> DataFrame:
+    """Station monthly mean temperatures of months with data on at least a share of their days."""
+    days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    months = station_month_days(temps).withColumn("coverage", F.col("n_days") / days)
+    return months.where(F.col("coverage") >= min_coverage).select(
+        F.col("year").cast("int"), F.col("month").cast("int"), "station", monthly_mean_column().alias("mean_temp"),
+        F.col("n_days").alias("n_temp_days"), "coverage")
+
+
 def station_yearly_summary(temps: DataFrame, precip: DataFrame) -> DataFrame:
     """Per station and year: extremes, mean of monthly means, days with data, precipitation."""
     months = station_month_days(temps).withColumn("mean_temp", monthly_mean_column())

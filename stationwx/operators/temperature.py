@@ -51,12 +51,13 @@ def _station_text_struct(value: str = "value") -> Column:
 def yearly_extremes(temps: DataFrame, first_year: int | None = 1950, last_year: int | None = 2014) -> DataFrame:
     """One row per year and kind ('max', 'min'): the extreme value and its station.
 
-    A single aggregation keyed on year; the partial step before the shuffle
-    keeps one struct per year and task, so the shuffle is tiny at any scale.
+    Readings fold to one row per year and station by plain extremes, which
+    needs no sort; only those rows are compared together with their station.
     """
-    per_year = (with_calendar(valued(in_years(temps, first_year, last_year)))
-                .groupBy("year")
-                .agg(F.max(_station_text_struct()).alias("hi"), F.min(_station_text_struct()).alias("lo")))
+    per_station = (with_calendar(valued(in_years(temps, first_year, last_year)))
+                   .groupBy("year", "station").agg(F.max("value").alias("hi"), F.min("value").alias("lo")))
+    per_year = per_station.groupBy("year").agg(
+        F.max(_station_text_struct("hi")).alias("hi"), F.min(_station_text_struct("lo")).alias("lo"))
     stacked = per_year.select("year", F.explode(F.array(
         F.struct(F.lit("max").alias("kind"), F.col("hi").alias("x")),
         F.struct(F.lit("min").alias("kind"), F.col("lo").alias("x")))).alias("e"))

@@ -151,6 +151,11 @@ def station_monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
     return summary.station_monthly_climate(t.temperature, t.precipitation)
 
 
+def station_monthly_climate_min_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Station monthly mean temperatures, without months that have data on fewer than 80 % of their days."""
+    return summary.covered_monthly_means(_t(spark, folder).temperature)
+
+
 def station_yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and year: extremes, mean of monthly means, days with data, precipitation."""
     t = _t(spark, folder)
@@ -223,6 +228,12 @@ def county_monthly_precipitation(spark: SparkSession, folder: str) -> DataFrame:
     return regional.county_monthly_precip(t.precipitation, t.region_stations)
 
 
+def county_precipitation_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """Every county's monthly precipitation against its 1993-2016 mean for that calendar month."""
+    t = _t(spark, folder)
+    return regional.county_precip_anomaly(t.precipitation, t.region_stations)
+
+
 def county_climatology(spark: SparkSession, folder: str) -> DataFrame:
     """Every county's 1950-1980 baseline per calendar month, with the years behind it."""
     t = _t(spark, folder)
@@ -405,10 +416,14 @@ def readings_by_year_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.write_readings_by_year(_t(spark, folder).temperature, f"{out}/temperature_readings")
 
 
-def delivery_ingest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered temperature lines merged into a year-partitioned readings table, latest version winning."""
+def delivery_ingest_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Delivered temperature lines merged into a year-partitioned readings table, latest version winning.
+
+    The tables lie in ``out``, a new folder by default; give the same folder
+    again to go on after a stop or to merge later deliveries.
+    """
     t = _t(spark, folder)
-    out = run_folder(spark, "delivery_ingest")
+    out = out or run_folder(spark, "delivery_ingest")
     return maintenance.apply_deliveries(spark, t.delivery_lines, f"{out}/temperature_readings",
                                         f"{out}/applied_deliveries", f"{out}/rejected_lines",
                                         initial_readings=t.temperature)

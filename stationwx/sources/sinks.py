@@ -55,21 +55,12 @@ def write_text(df: DataFrame, path: str, line: Column, order_by: list[Column], b
     ordered.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> DataFrame:
     """Write a Parquet table and return it read back.
 
-    By default the path must not exist yet.  ``replace="all"`` replaces an
-    existing table as a whole; ``replace="partitions"`` replaces only the
-    partitions ``df`` holds rows for and keeps the others, which is how an
-    incremental merge rewrites the years it touched.
+    The path must not exist yet, unless ``replace`` says to replace an existing table as a whole.
     """
-    if replace is None:
-        writer = df.write.mode("errorifexists")
-    elif replace in ("all", "partitions"):
-        writer = df.write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
-    else:
-        raise ValueError("replace must be None, 'all' or 'partitions'")
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

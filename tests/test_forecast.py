@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from builders import readings, stations
 from stationwx.operators import forecast
 from stationwx.sources.tables import WeatherTables
 
@@ -25,18 +26,6 @@ def test_single_place_equals_brute_force(spark, data_dir, combine):
         assert got[h] == pytest.approx(v, rel=1e-9)
 
 
-def test_truncated_forecast_within_bound(spark, data_dir):
-    t = WeatherTables(spark, f"{data_dir}/sf0.01")
-    exact = {r.hour: r.temp for r in forecast.kernel_forecast(t.temperature, t.stations).collect()}
-    trunc = {r.hour: r.temp for r in forecast.kernel_forecast(
-        t.temperature, t.stations, min_weight=forecast.TRUNCATION_WEIGHT).collect()}
-    assert set(exact) == set(trunc)
-    for h, v in exact.items():
-        assert (v is None) == (trunc[h] is None)
-        if v is not None:
-            assert abs(trunc[h] - v) <= 1e-4 * abs(v)
-
-
 def test_batch_targets_are_independent(spark, data_dir):
     t = WeatherTables(spark, f"{data_dir}/sf0.01")
     targets = t.forecast_targets.collect()
@@ -75,19 +64,31 @@ def test_grid_search_matches_single_width_backtest(spark, data_dir):
         assert best[0].mae == min(r.mae for r in scored)
 
 
-def test_truncated_forecast_keeps_far_weights_where_nothing_is_near(spark):
-    from builders import readings, stations
-    # Made-up history: only readings 100 days before the target, beyond the truncation window.
+def test_far_and_old_readings_keep_their_share(spark):
+    # Made-up history: an old reading far away and a slightly older one at the place itself.
     t = readings(spark, """
-        1;2013-04-15;12:00:00;10.0
-        1;2013-04-15;13:00:00;12.0
+        1;2013-05-20;12:00:00;-20.0
+        2;2013-05-13;12:00:00;10.0
     """)
+    s = stations(spark, [(1, 67.3, 14.826), (2, 58.4274, 14.826)])
+    for r in forecast.kernel_forecast(t, s).collect():
+        assert r.temp == pytest.approx(10.0, rel=1e-4)
+
+
+def test_history_without_weight_gives_nulls_and_none_gives_no_rows(spark):
+    old = readings(spark, "1;1990-01-01;12:00:00;10.0")
     s = stations(spark, [(1, 58.4274, 14.826)])
-    exact = {r.hour: r.temp for r in forecast.kernel_forecast(t, s).collect()}
-    trunc = {r.hour: r.temp for r in forecast.kernel_forecast(
-        t, s, min_weight=forecast.TRUNCATION_WEIGHT).collect()}
-    assert set(exact) == set(trunc)
-    for h, v in exact.items():
-        assert (v is None) == (trunc[h] is None)
-        if v is not None:
-            assert trunc[h] == pytest.approx(v, rel=1e-4)
+    targets = forecast.place_targets(spark, 58.4274, 14.826, "2013-07-24")
+    for got in (forecast.kernel_forecast(old, s), forecast.forecast_targets(old, s, targets)):
+        assert [r.temp for r in got.collect()] == [None] * 11
+    for day in ("1990-01-01", "1980-01-01"):
+        for combine in ("product", "sum"):
+            assert forecast.kernel_forecast(old, s, date=day, combine=combine).count() == 0
+
+
+@pytest.mark.parametrize("combine", ["product", "sum"])
+def test_single_place_reads_the_readings_once(spark, data_dir, combine):
+    t = WeatherTables(spark, f"{data_dir}/sf0.001")
+    plan = forecast.kernel_forecast(t.temperature, t.stations, combine=combine)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("temperature_readings.parquet") == 1
+    assert "LessThan(obs_date,2013-07-24)" in plan

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import region
@@ -80,6 +81,29 @@ def test_region_list_refresh(spark):
     assert got == [("A", 5, "Five"), ("B", 4, "station 4")]
 
 
+@pytest.mark.parametrize("stopped_at", ["write_table", "_publish"])
+def test_stopped_merge_loses_nothing(spark, data_dir, tmp_path, monkeypatch, stopped_at):
+    t = WeatherTables(spark, f"{data_dir}/sf0.001")
+    paths = lambda name: [str(tmp_path / name / p) for p in ("table", "ledger", "quarantine")]
+    whole = maintenance.apply_deliveries(spark, t.delivery_lines, *paths("whole"), t.temperature)
+
+    def stop(df, path, *rest):
+        # What a stopped write leaves: a few files, and no mark of a finished write.
+        if stopped_at == "write_table":
+            df.limit(5).write.partitionBy("year").parquet(path)
+            os.remove(f"{path}/_SUCCESS")
+        raise InterruptedError
+
+    for part in (0, 1):
+        lines = t.delivery_lines.where(f"delivery_id % 2 = {part}")
+        with monkeypatch.context() as patch:
+            patch.setattr(maintenance, stopped_at, stop)
+            with pytest.raises(InterruptedError):
+                maintenance.apply_deliveries(spark, lines, *paths("stopped"), t.temperature)
+        merged = maintenance.apply_deliveries(spark, lines, *paths("stopped"), t.temperature)
+    assert _bag(merged) == _bag(whole)
+
+
 def test_delivery_in_two_parts_equals_one(spark, data_dir, tmp_path):
     t = WeatherTables(spark, f"{data_dir}/sf0.001")
     paths = lambda name: [str(tmp_path / name / p) for p in ("table", "ledger", "quarantine")]
