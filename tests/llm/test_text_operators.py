@@ -145,6 +145,27 @@ def test_language_scores(docs, empty, monkeypatch):
     assert context_mixing.language_scores(empty, empty.doc_id.isNotNull()).count() == 0
 
 
+def test_word_pairs_share_out_all_probability():
+    followed = Counter({(0, 1): 5, (0, 0): 2, (1, 0): 3, (1, 2): 1, (2, 0): 1})
+    count = np.array([sum(n for (a, _), n in followed.items() if a == word) for word in range(3)])
+    often = {pair: n for pair, n in followed.items() if n > 1}
+    keys = np.array([a << 32 | b for a, b in often])
+    pairs = context_mixing.Pairs.of(keys, np.array(list(often.values())), count)
+    own = np.log10([0.5, 0.2, 0.3])
+    for before in (-1, 0, 1, 2):
+        after = 10 ** pairs.log10(np.full(3, before), np.arange(3), own)
+        assert after.sum() == pytest.approx(1)
+        assert before in (0, 1) or after == pytest.approx(10 ** own)
+    assert pairs.log10(np.array([0]), np.array([1]), own[1:2])[0] > own[1]
+
+
+def test_language_scores_gain_from_words_that_follow_one_another(spark):
+    pairs = [(WORDS[2 * i], WORDS[2 * i + 1]) for i in range(40)]
+    texts = [" ".join(w for _ in range(60) for w in rnd.choice(pairs)) for _ in range(60)]
+    rows = context_mixing.language_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), chat.F.col("doc_id") < 50).collect()
+    assert len(rows) == 60 and all(r.score > 0.8 * r.base_score for r in rows)
+
+
 def test_chat_reads_back_with_attachments(spark):
     part = lambda kind, text=None, **more: (kind, text, more.get("ref"), more.get("width"), more.get("height"), more.get("seconds"), more.get("pages"))
     # Made-up turns whose texts hold control strings of this and other templates.
