@@ -159,6 +159,11 @@ def test_word_pairs_share_out_all_probability():
     assert pairs.log10(np.array([0]), np.array([1]), own[1:2])[0] > own[1]
 
 
+def test_predictions_stay_finite_for_very_frequent_contexts():
+    predicted, level = context_mixing.Mixer.predictions(np.array([[0, 3e9, 0], [3e9, 0, 0]], np.float32))
+    assert np.isfinite(predicted).all() and predicted[0] > 20 > -20 > predicted[1] and level.tolist() == [7, 7, 0]
+
+
 def test_language_scores_gain_from_words_that_follow_one_another(spark):
     pairs = [(WORDS[2 * i], WORDS[2 * i + 1]) for i in range(40)]
     texts = [" ".join(w for _ in range(60) for w in rnd.choice(pairs)) for _ in range(60)]
