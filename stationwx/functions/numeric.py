@@ -1,6 +1,6 @@
-"""Exact arithmetic on one-decimal measurements, and rounding rules.
+"""Exact arithmetic on decimal measurements, and rounding rules.
 
-Readings carry one decimal.  Summing them as doubles makes band edges and
+Readings mostly carry one decimal, and may carry up to six.  Summing them as doubles makes band edges and
 totals depend on summation order (47.6625 against 47.662499999999994), so
 sums go through a decimal type and are turned into doubles once, at the end.
 """
@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Wide enough for any reading the network can deliver, exact at one decimal.
-MEASURE_DECIMAL = T.DecimalType(18, 1)
+# Wide enough for any reading the network can deliver, exact to six decimals; still held in one machine word.
+MEASURE_DECIMAL = T.DecimalType(18, 6)
 
 
 def _col(c: str | Column) -> Column:
@@ -20,17 +20,17 @@ def _col(c: str | Column) -> Column:
 
 
 def exact(value: str | Column) -> Column:
-    """A one-decimal measurement as an exact decimal."""
+    """A measurement of up to six decimals as an exact decimal."""
     return _col(value).cast(MEASURE_DECIMAL)
 
 
 def exact_sum(value: str | Column) -> Column:
-    """Exact sum of one-decimal measurements, returned as a double."""
+    """Exact sum of measurements, returned as a double."""
     return F.sum(exact(value)).cast("double")
 
 
 def exact_midrange(low: str | Column, high: str | Column) -> Column:
-    """``(low + high) / 2`` of one-decimal values, correctly rounded to a double."""
+    """``(low + high) / 2``, correctly rounded to a double."""
     return ((exact(low) + exact(high)) / F.lit(2)).cast("double")
 
 

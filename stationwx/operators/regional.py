@@ -198,6 +198,17 @@ def county_anomaly(temps: DataFrame, region_stations: DataFrame, years=(1950, 20
                       (F.col("mean_temp") - F.col("baseline_temp")).alias("anomaly"))
 
 
+def county_trend(temps: DataFrame, region_stations: DataFrame, years=(1950, 2014), baseline=(1950, 1980)) -> DataFrame:
+    """Degrees per decade by which each county warmed: the least-squares slope of its monthly anomalies.
+
+    Every month with an anomaly counts the same; counties with fewer than two are left out.
+    """
+    decades = (F.col("year") + (F.col("month") - 1) / 12) / 10
+    return (county_anomaly(temps, region_stations, years, baseline)
+            .groupBy("county").agg(F.count("anomaly").alias("n_months"), F.regr_slope("anomaly", decades).alias("trend_per_decade"))
+            .where("n_months > 1"))
+
+
 def county_yearly_extremes(temps: DataFrame, region_stations: DataFrame, first_year: int | None = 1950,
                            last_year: int | None = 2014) -> DataFrame:
     """Each county's highest and lowest value of every year, with the station holding it.

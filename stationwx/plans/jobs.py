@@ -246,6 +246,12 @@ def county_temperature_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     return regional.county_anomaly(t.temperature, t.region_stations)
 
 
+def county_temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each county warmed or cooled in 1950-2014, in degrees per decade."""
+    t = _t(spark, folder)
+    return regional.county_trend(t.temperature, t.region_stations)
+
+
 def yearly_extremes_by_county(spark: SparkSession, folder: str) -> DataFrame:
     """Every county's highest and lowest value per year with its station, 1950-2014."""
     t = _t(spark, folder)

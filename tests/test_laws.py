@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stationwx.operators import regional, temperature
+from builders import readings
+from stationwx.operators import precipitation, regional, temperature
 from stationwx.plans import sql
 from stationwx.sources.tables import WeatherTables
 
@@ -59,3 +60,12 @@ def test_county_equals_single_region(tables):
         F.col("county") == regional.DEFAULT_REGION).select("year", "month", "mean_precip")
     single = regional.regional_monthly_precip(tables.precipitation, tables.region_stations)
     assert _bag(county) == _bag(single)
+
+
+def test_finer_values_are_summed_exactly(spark):
+    fine = readings(spark, """
+        1;2000-01-01;06:00:00;0.25
+        1;2000-01-01;18:00:00;0.125
+        1;2000-01-02;06:00:00;-0.000001""")
+    assert {str(r.obs_date): r.daily_precip for r in precipitation.daily_total(fine).collect()} == {"2000-01-01": 0.375, "2000-01-02": -0.000001}
+    assert {str(r.obs_date): r.midrange for r in temperature.daily_extremes(fine).collect()} == {"2000-01-01": 0.1875, "2000-01-02": -0.000001}
