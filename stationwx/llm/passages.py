@@ -1,12 +1,12 @@
-"""Near-duplicate passages shared by documents, found with compact windows.
-
-For a hash function, the least hash among a passage's shingles tells passages
-apart: near duplicates mostly have the same.  All passages of a text whose
-least hash lies at the same place form one compact window: a place and how
-far passages may reach to its left and right.  The windows of a text are the
-nodes of the Cartesian tree of its hashes that are wide enough.  Windows of
-different documents with the same least hash meet; where the windows of enough hash
-functions overlap, the passages are compared shingle by shingle.
+"""Near-duplicate passages shared by documents, found from the runs of words that they share.
+
+Near duplicates of enough words always share an unbroken run of shingles: the
+few edits that they may have leave one.  From every such run the same short
+seeds are picked, by hashes of the text alone.  Documents with the same seed meet.
+Where a seed is common to many documents, their passages are told apart by
+all of their shingles, and by two seeds together, so that those that share more
+than the seed meet whatever other documents lie between.  Where documents
+met, they are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -25,77 +25,110 @@ from stationwx.llm.shingles import shingle_hashes, words_of
 from stationwx.sources.sinks import materialize
 
 SHINGLE, SIMILARITY, MIN_WORDS = 5, 0.8, 50
-SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
-ENOUGH = 2
+MIX = np.uint64(0x9E3779B97F4A7C15)
+# The unbroken run that near duplicates share: one edited word leaves 41 of 46 shingles in two runs, and more edits need longer passages.
+RUN = 21
 # How many places an edit may move the words of one passage against the other, and the most unshared shingles within a passage.
 SHIFT, GAP = 16, 12
-NOISE = np.uint64((1 << 20) - 1)
+# How many of the following seeds each seed of many documents is joined with.
+JOINED = 3
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def hashed(shingles: np.ndarray, seed: np.uint64) -> np.ndarray:
-    mixed = (shingles ^ seed) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ (mixed >> np.uint64(31))
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    found = (hashes ^ (hashes >> np.uint64(32))) * MIX
+    found = (found ^ (found >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return found ^ (found >> np.uint64(32))
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The rows (left end, place of the least hash, right end) of all windows at least ``width`` wide; ends included."""
-    # Repeated hashes tie; low bits made from the place break the ties, which keeps the tree flat.
-    noise = np.arange(1, len(hashes) + 1, dtype=np.uint64) * SEEDS[0] >> np.uint64(44)
-    order = (hashes & ~NOISE) | noise
-    found, open_ = [], [(0, len(hashes))] if len(hashes) >= width else []
-    while open_:
-        start, end = open_.pop()
-        least = start + int(order[start:end].argmin())
-        found.append((start, least, end - 1))
-        if least - start >= width:
-            open_.append((start, least))
-        if end - least - 1 >= width:
-            open_.append((least + 1, end))
-    return np.array(found, np.int64).reshape(-1, 3)
-
-
-def windows(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """The compact windows of every whole text under each hash function."""
+def run_hashes(shingles: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the shingles of every run of ``length``."""
+    sums = np.cumsum(np.r_[np.uint64(0), mixed(shingles)])
+    return mixed(sums[length:] - sums[:-length])
+
+
+def seed_length(width: int) -> int:
+    return min(RUN, max(1, (width - SHINGLE + 1) // 2)) // 2 + 1
+
+
+def seeds(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of a text's seeds: the least hash of each few neighbours, so that every shared run has one."""
+    length = seed_length(width)
+    hashes = run_hashes(shingles, length)
+    near = min(RUN, max(1, (width - SHINGLE + 1) // 2)) - length + 1
+    places = np.unique(np.lib.stride_tricks.sliding_window_view(hashes, near).argmin(1) + np.arange(len(hashes) - near + 1))
+    return places, hashes[places]
+
+
+def batch_of(parts: list[tuple[np.ndarray, int, np.ndarray]]) -> pa.RecordBatch:
+    """Rows of hash, document and place from the hashes and places of some documents."""
+    hashes, places = (np.concatenate([part[i] for part in parts]) for i in (0, 2))
+    docs = np.repeat(np.array([doc for _, doc, _ in parts], np.int64), [len(part[0]) for part in parts])
+    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(docs), pa.array(places.astype(np.int32))], ["hash", "doc", "place"])
+
+
+def all_seeds(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
+    """The seeds of every whole text that is long enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             parts = []
             for doc, value in zip(batch.column(0).to_pylist(), texts(batch.column(1)), strict=True):
                 words = words_of(value)
-                if len(words) < min_words:
-                    continue
-                shingles = shingle_hashes(words, SHINGLE)
-                for number, seed in enumerate(SEEDS):
-                    hashes = hashed(shingles, seed)
-                    left, place, right = compact_windows(hashes, min_words - SHINGLE + 1).T
-                    least = (hashes[place] & ~np.uint64(len(SEEDS) - 1) | np.uint64(number)).view(np.int64)
-                    parts.append(np.stack([least, np.full(len(place), doc), place, place - left, right - place]))
+                if len(words) >= min_words:
+                    places, hashes = seeds(shingle_hashes(words, SHINGLE) >> np.uint64(32), min_words - SHINGLE + 1)
+                    parts.append((hashes, doc, places))
             if parts:
-                found = np.hstack(parts)
-                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), *[pa.array(c.astype(np.int32)) for c in found[2:]]],
-                                                 ["least", "doc", "place", "before", "after"])
+                yield batch_of(parts)
 
     return docs.select(docs[key].cast("bigint").alias("doc"), docs[text].alias("text")).where("doc is not null").mapInArrow(
-        run, "least bigint, doc bigint, place int, before int, after int")
+        run, "hash bigint, doc bigint, place int")
+
+
+def passages_of_common_seeds(found: DataFrame, common: DataFrame, shingles: DataFrame, width: int) -> DataFrame:
+    """Hashes of all passages of ``width`` shingles around seeds that many documents have, and of those seeds with the next ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 64):
+            parts = []
+            for row in range(batch.num_rows):
+                doc, own = batch.column(0)[row].as_py(), np.asarray(batch.column(1)[row].values).view(np.uint32).astype(np.uint64)
+                if len(own) < width:
+                    continue
+                at = np.asarray(batch.column(2)[row].values).astype(np.int64)
+                whole = run_hashes(own, width)
+                edges = np.zeros(len(own) + 2, np.int64)
+                np.add.at(edges, np.maximum(at + seed_length(width) - width, 0), 1)
+                np.add.at(edges, at + 1, -1)
+                starts = np.flatnonzero(np.cumsum(edges)[:len(whole)])
+                parts.append((whole[starts], doc, starts))
+                places, hashes = seeds(own, width)
+                shared = np.isin(places, at)
+                for on in range(1, JOINED + 1):
+                    first = np.flatnonzero((shared[:-on] | shared[on:]) & (places[on:] - places[:-on] <= width))
+                    parts.append((mixed(hashes[first] * MIX + hashes[first + on]), doc, places[first]))
+            if parts:
+                yield batch_of(parts)
+
+    around = found.join(common, "hash", "left_semi").groupBy("doc").agg(F.collect_set("place").alias("places"))
+    return shingles.join(around, "doc").select("doc", "shingles", "places").mapInArrow(run, "hash bigint, doc bigint, place int")
 
 
-PLACE = ("doc", "place", "before", "after")
+PLACE = ("doc", "place")
 
 
-def meetings(found: DataFrame) -> DataFrame:
-    """Windows with the same least hash, each with one or two of earlier documents.
+def meetings(found: DataFrame, name: str) -> DataFrame:
+    """Places with the same hash, each with one or two of earlier documents.
 
-    The windows lie in order of hash and document over all tasks, so a hash
-    that very many share spreads over several.  Each window meets the last one of
-    the document before it, and the first of all with that hash: that joins
-    all that are alike with no more than two rows for each.
+    The places lie in order of hash and document over all tasks, so a hash
+    that very many share spreads over several.  Each place meets the last one of
+    the document before it, and the first of all with that hash; ``many`` tells
+    where there may be documents between that it doesn't meet.
     """
-    def paired(rows: np.ndarray, others: np.ndarray, edge: bool = False) -> pa.RecordBatch:
-        columns = [rows[0], *rows[1:], *others[1:], np.full(rows.shape[1], edge)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["least", *PLACE, *[f"other_{n}" for n in PLACE], "edge"])
+    def paired(rows: np.ndarray, others: np.ndarray, many: bool = False, edge: bool = False) -> pa.RecordBatch:
+        columns = [rows[0], *rows[1:], *others[1:], np.full(rows.shape[1], many), np.full(rows.shape[1], edge)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", *PLACE, *[f"other_{n}" for n in PLACE], "many", "edge"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = np.zeros((5, 0), np.int64)
+        carried = np.zeros((3, 0), np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -111,36 +144,31 @@ def meetings(found: DataFrame) -> DataFrame:
             met = (at >= carried.shape[1]) & (before >= first)
             yield paired(rows[:, met], rows[:, before[met]])
             met &= rows[1, before] != rows[1, first]
-            yield paired(rows[:, met], rows[:, first[met]])
+            yield paired(rows[:, met], rows[:, first[met]], many=True)
             # What the next rows may meet: the first of this hash, the last of the document before, and the last.
             carried = rows[:, sorted({int(first[-1]), max(int(first[-1]), int(before[-1])), len(at) - 1})]
         if carried.shape[1]:
             yield paired(carried[:, -1:], carried[:, -1:], edge=True)
 
-    schema = "least bigint, " + ", ".join(f"{p}{n} bigint" for p in ("", "other_") for n in PLACE) + ", edge boolean"
-    met = materialize(found.repartitionByRange("least", "doc", "place").sortWithinPartitions("least", "doc", "place").mapInArrow(run, schema), "meetings")
+    schema = "hash bigint, " + ", ".join(f"{p}{n} bigint" for p in ("", "other_") for n in PLACE) + ", many boolean, edge boolean"
+    met = materialize(found.repartitionByRange("hash", "doc", "place").sortWithinPartitions("hash", "doc", "place").mapInArrow(run, schema), name)
     # Where one task ends and the next goes on with the same hash; these are two rows a task.
-    last = F.lag(F.struct(*PLACE)).over(Window.partitionBy("least").orderBy("doc", "place"))
-    across = (met.where("edge").select("least", *PLACE).withColumn("other", last).where("other.doc < doc")
-              .select("least", *PLACE, *[F.col(f"other.{n}").alias(f"other_{n}") for n in PLACE]))
+    last = F.lag(F.struct(*PLACE)).over(Window.partitionBy("hash").orderBy("doc", "place"))
+    across = (met.where("edge").select("hash", *PLACE).withColumn("other", last).where("other.doc < doc")
+              .select("hash", *PLACE, *[F.col(f"other.{n}").alias(f"other_{n}") for n in PLACE], F.lit(True).alias("many")))
     return met.where("not edge").drop("edge").union(across)
 
 
 def regions(met: DataFrame, width: int) -> DataFrame:
-    """Where the windows of two documents overlap under enough hash functions: shingle ranges of both, ends included."""
-    back, on = F.least("before", "other_before"), F.least("after", "other_after")
-    spans = met.select("doc", "other_doc", F.col("least").bitwiseAND(F.lit(len(SEEDS) - 1)).alias("number"), "place",
-                       (F.col("place") - back).alias("start"), (F.col("place") + on).alias("end"),
-                       (F.col("other_place") - back).alias("other_start"), (F.col("other_place") + on).alias("other_end")
-                       ).where(F.col("end") - F.col("start") + 1 >= SIMILARITY * width)
-    pair = Window.partitionBy("doc", "other_doc").orderBy("start", "end", "other_start", "number")
-    reached = F.max("end").over(pair.rowsBetween(Window.unboundedPreceding, -1))
-    apart = spans.withColumn("apart", F.coalesce((F.col("start") > reached).cast("int"), F.lit(0)))
+    """Where two documents met, and what lies around: shingle ranges of both, ends included."""
+    blocks = met.groupBy("doc", "other_doc", F.floor(F.col("place") / width)).agg(
+        F.min("place").alias("start"), F.max("place").alias("end"), F.min("other_place").alias("other_start"), F.max("other_place").alias("other_end"))
+    pair, around = Window.partitionBy("doc", "other_doc").orderBy("start"), 2 * width
+    apart = blocks.withColumn("apart", F.coalesce((F.col("start") - F.lag("end").over(pair) > 2 * around).cast("int"), F.lit(0)))
     joined = apart.withColumn("region", F.sum("apart").over(pair.rowsBetween(Window.unboundedPreceding, 0)))
-    return (joined.groupBy("doc", "other_doc", "region")
-            .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, cast(number as int))"))).alias("numbers"), F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.min("other_start").alias("other_start"), F.max("other_end").alias("other_end"))
-            .where(F.col("numbers") >= ENOUGH).drop("numbers", "region"))
+    return joined.groupBy("doc", "other_doc", "region").agg(
+        *[F.greatest(F.min(c) - around, F.lit(0)).alias(c) for c in ("start", "other_start")],
+        *[(F.max(c) + width + around).alias(c) for c in ("end", "other_end")]).drop("region")
 
 
 def numbered(shingles: np.ndarray) -> np.ndarray:
@@ -149,7 +177,7 @@ def numbered(shingles: np.ndarray) -> np.ndarray:
     at = np.arange(len(order))
     first = np.maximum.accumulate(np.where(np.r_[True, np.diff(shingles[order]) != 0], at, 0))
     found = shingles.astype(np.int64).view(np.uint64)
-    found[order] += (at - first).astype(np.uint64) * SEEDS[0]
+    found[order] += (at - first).astype(np.uint64) * MIX
     return found
 
 
@@ -191,13 +219,14 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc
     passage and an earlier place of it: the key, ``start`` and ``end`` (words,
     end excluded), ``other_id``, ``other_start``, ``other_end`` and
     ``similarity``.  Of many documents that share a passage, each is
-    given with the one before it and the first, not with all.  Earlier means a
+    given with some earlier ones, not with all.  Earlier means a
     smaller key, an integer; rows that repeat a key count as one document, rows
     without key and texts that are too short have no passages, and neither has an empty table.
     """
     width = min_words - SHINGLE + 1
-    found = materialize(regions(meetings(materialize(windows(docs, key, text, min_words), "windows")), width), "regions")
-    wanted = found.select("doc").union(found.select("other_doc")).distinct()
+    found = materialize(all_seeds(docs, key, text, min_words), "seeds")
+    met = meetings(found, "meetings")
+    wanted = met.select("doc").union(met.select("other_doc")).distinct()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -219,8 +248,11 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc
 
     source = docs.select(docs[key].cast("bigint").alias("doc"), docs[text].alias("text")).join(wanted, "doc", "left_semi")
     shingles = materialize(source.mapInArrow(cut, "doc bigint, shingles array<int>"), "shingles")
+    common = met.where("many").select("hash").distinct()
+    closer = meetings(passages_of_common_seeds(found, common, shingles, width), "closer-meetings")
+    places = materialize(regions(met.union(closer), width), "regions")
     part = lambda start, end: F.slice("shingles", F.greatest(F.col(start), F.lit(0)).cast("int") + 1, (F.col(end) - F.greatest(F.col(start), F.lit(0)) + 1).cast("int"))
-    others = found.join(shingles.withColumnRenamed("doc", "other_doc"), "other_doc").withColumn("b", part("other_start", "other_end")).drop("shingles")
+    others = places.join(shingles.withColumnRenamed("doc", "other_doc"), "other_doc").withColumn("b", part("other_start", "other_end")).drop("shingles")
     both = others.join(shingles, "doc").withColumn("a", part("start", "end")).select("doc", "other_doc", "start", "other_start", "a", "b")
     return both.mapInArrow(compare, "doc bigint, start bigint, end bigint, other_id bigint, other_start bigint, other_end bigint, similarity double"
                            ).withColumnRenamed("doc", key)

@@ -108,6 +108,15 @@ def test_repeated_passages_are_found_and_cut(spark, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_passages_are_found_among_many_that_share_a_part(spark):
+    stock = PROSE(30)
+    shared = [f"{PROSE(12)} {stock} {PROSE(12)}" for _ in range(12)]
+    texts = [f"{PROSE(60)} {shared[i % 24] if i % 24 < 12 else stock} {PROSE(60)}" for i in range(72)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.end) for r in found} == {(i, 60, 114) for i in range(24, 72) if i % 24 < 12}
+    assert all((r.doc_id - r.other_id) % 24 == 0 for r in found)
+
+
 def test_quality_rules_count_like_plain_python(docs, empty):
     rows = [r for r in quality_rules.quality_rules(docs, keep_row=True).collect() if r.doc_id is not None]
     for r in rows:
