@@ -28,7 +28,7 @@ SHINGLE, SIMILARITY, MIN_WORDS = 5, 0.8, 50
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # The unbroken run that near duplicates share: one edited word leaves 41 of 46 shingles in two runs, and more edits need longer passages.
 RUN = 21
-# How many places an edit may move the words of one passage against the other, and the most unshared shingles within a passage.
+# How many places an edit may move the words of one passage against the other, and the gap from which a passage's end must outweigh it.
 SHIFT, GAP = 16, 12
 # How many of the following seeds each seed of many documents is joined with.
 JOINED = 3
@@ -181,6 +181,17 @@ def numbered(shingles: np.ndarray) -> np.ndarray:
     return found
 
 
+def passage(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[int, int, int, int, float]:
+    """The ranges of ``a`` and ``b`` that shared shingles at ``i`` and ``j`` span, ends excluded, and their similarity."""
+    near = j[np.abs(j - i - np.median(j - i)) <= SHIFT]
+    if not len(near):
+        return 0, 0, 0, 0, 0.0
+    start, end, other_start, other_end = int(i[0]), int(i[-1]) + 1, int(near.min()), int(near.max()) + 1
+    own, others = np.unique(a[start:end]), np.unique(b[other_start:other_end])
+    both = len(np.intersect1d(own, others, assume_unique=True))
+    return start, end, other_start, other_end, both / (len(own) + len(others) - both)
+
+
 def alike(a: np.ndarray, b: np.ndarray, width: int) -> list[tuple[int, int, int, int, float]]:
     """The passages of shingles ``a`` and ``b`` that are near duplicates: ranges in both, ends excluded, and their similarity."""
     x, y = numbered(a), numbered(b)
@@ -195,20 +206,25 @@ def alike(a: np.ndarray, b: np.ndarray, width: int) -> list[tuple[int, int, int,
             continue
         i, j = shared[low:high], other[low:high]
         gaps = np.maximum(np.diff(i), np.abs(np.diff(j)))
-        near = j[np.abs(j - i - np.median(j - i)) <= SHIFT]
-        if gaps.max(initial=1) <= GAP and len(near):
-            start, end, other_start, other_end = int(i[0]), int(i[-1]) + 1, int(near.min()), int(near.max()) + 1
-            own, others = np.unique(a[start:end]), np.unique(b[other_start:other_end])
-            both = len(np.intersect1d(own, others, assume_unique=True))
-            similarity = both / (len(own) + len(others) - both)
-            if similarity >= SIMILARITY:
-                if end - start >= width:
-                    found.append((start, end, other_start, other_end, similarity))
-                continue
+        start, end, other_start, other_end, similarity = passage(a, b, i, j)
+        if similarity >= SIMILARITY:
+            # A small end behind a wide gap is left out, unless the passage is too short without it.
+            wide = np.flatnonzero(gaps > GAP) + 1
+            heads = [c for c in wide if c < gaps[c - 1] and i[-1] - i[c] + 1 >= width]
+            tails = [c for c in wide if len(i) - c < gaps[c - 1] and i[c - 1] - i[0] + 1 >= width]
+            if heads or tails:
+                open_.append((low + int(heads[-1]), high) if heads else (low, low + int(tails[0])))
+            elif end - start >= width:
+                found.append((start, end, other_start, other_end, similarity))
+            continue
         if high - low > 1:
             cut = low + 1 + int(gaps.argmax())
             open_ += [(low, cut), (cut, high)]
-    return sorted(found)
+    found.sort()
+    # What is left of ``a`` may repeat the same part of ``b`` once more.
+    ends = zip([0, *[f[1] for f in found]], [*[f[0] for f in found], len(a)], strict=True) if found else ()
+    again = [(s + start, e + start, *rest) for start, end in ends if end - start >= width for s, e, *rest in alike(a[start:end], b, width)]
+    return sorted(found + again)
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:

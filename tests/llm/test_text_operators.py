@@ -117,6 +117,13 @@ def test_passages_are_found_among_many_that_share_a_part(spark):
     assert all((r.doc_id - r.other_id) % 24 == 0 for r in found)
 
 
+def test_passages_with_words_put_in_are_found_whole(spark):
+    shared = PROSE(90).split()
+    texts = [PROSE(40).split() + shared + PROSE(40).split(), PROSE(70).split() + shared[:45] + PROSE(10).split() + shared[45:] + PROSE(30).split()]
+    found = passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.start, r.end, r.other_start, r.other_end, round(r.similarity, 2)) for r in found] == [(1, 70, 170, 40, 130, 0.82)]
+
+
 def test_quality_rules_count_like_plain_python(docs, empty):
     rows = [r for r in quality_rules.quality_rules(docs, keep_row=True).collect() if r.doc_id is not None]
     for r in rows:
