@@ -218,3 +218,15 @@ def test_pipeline_stages_keep_columns_and_run_on_nothing(spark, docs, tmp_path):
     for table in (docs.where("doc_id is not null"), docs.where("false")):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, table, str(tmp_path)).columns == docs.columns
+
+
+def test_pipeline_judges_rows_whose_ids_repeat_or_are_missing(spark, tmp_path):
+    import corpus_pipeline
+
+    copied, clean, alone = PROSE(80), PROSE(80), PROSE(80)
+    docs = spark.createDataFrame([(5, copied), (5, copied), (None, copied), (7, copied), (7, clean), (None, alone), (None, alone)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, copied), (7, clean), (None, alone)])
+    spark.createDataFrame([(1, copied)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(7, clean), (None, alone), (None, alone)])
