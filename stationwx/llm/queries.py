@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwx.llm import bpe, context_mixing, decontamination, passages, quality_model, quality_rules, simhash, token_counts, warc
+from stationwx.sources.sinks import materialize
 
 TOKEN_LIMIT = 512
 SIMHASH_SHINGLE = 4
@@ -25,7 +26,8 @@ def vocabulary(name: str = "byte_bpe_50k.json") -> str:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens and bytes of each document, whether they exceed the limit, and how many characters fit it."""
-    counted = token_counts.prefix_counts(table(spark, folder, "documents"), vocabulary(), TOKEN_LIMIT, keep_counts=False)
+    # Written with the counts of all prefixes, from which the tokens of any cut can be read later.
+    counted = materialize(token_counts.prefix_counts(table(spark, folder, "documents"), vocabulary(), TOKEN_LIMIT), "token-counts")
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fitting_chars")
 
 

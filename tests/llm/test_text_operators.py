@@ -10,7 +10,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from stationwx.llm import bpe, chat, components, context_mixing, decontamination, passages, quality_model, quality_rules, simhash, token_counts, warc
-from stationwx.llm.queries import vocabulary
+from stationwx.llm.queries import document_token_counts, vocabulary
 
 rnd = random.Random(5)
 WORDS = ["".join(rnd.choice("aeioubcdst") for _ in range(rnd.randint(2, 8))) for _ in range(400)]
@@ -49,6 +49,14 @@ def test_every_prefix_count_equals_encoding_the_prefix(docs):
         assert row.fitting_chars == max(i for i, n in enumerate(counts) if n <= 3)
 
 
+def test_document_token_counts_are_written_for_every_prefix(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_token_counts(spark, str(tmp_path))
+    written = spark.read.parquet(*found.inputFiles())
+    assert found.count() == docs.count() and "counts" in written.columns
+    assert all(r.counts[-1] == r.n_tokens and r.counts[r.fitting_chars] <= 512 for r in written.collect())
+
+
 def test_benchmark_hits_match_brute_force(spark, docs, empty):
     passage = " ".join(ODD[10].split()[100:130])
     items = [(1, passage), (2, "a"), (3, None), (None, passage), (4, "!!"), (1, passage)]
