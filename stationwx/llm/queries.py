@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwx.llm import bpe, context_mixing, decontamination, passages, quality_model, quality_rules, simhash, token_counts, warc
+from stationwx.llm import alignment, bpe, context_mixing, decontamination, exact_duplicates, passages, quality_model, quality_rules, resampling, simhash, token_counts, warc
 from stationwx.sources.sinks import materialize
 
 TOKEN_LIMIT = 512
@@ -85,3 +85,20 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of documents that nearly repeat one of an earlier document, and where."""
     return passages.shared_passages(table(spark, folder, "documents"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in each document, with corpus-wide counts."""
+    aligned = alignment.aligned_tokens(table(spark, folder, "documents"), vocabulary(), vocabulary("piece_bpe_32k.model"))
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    return exact_duplicates.exact_duplicates(table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn to resemble the benchmark's choice of words, by rank."""
+    drawn = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
