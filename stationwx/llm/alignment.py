@@ -15,6 +15,7 @@ back to the runs that hold the pair, where each document adds up its own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
@@ -37,6 +38,9 @@ RUN_LINKS = 1_000_000
 # A pair of ids as one number: the first side's id in the upper bits.
 ID_BITS = 24
 SPACE_MARK = "▁"
+# Pieces hold spaces at their start only, so what lies between is encoded alike wherever it stands.
+SPACED_WORD = re.compile(" +[^ ]*")
+CACHED_WORDS, CACHED_CHARS = 300_000, 64
 
 
 def piece_bytes(piece: str, is_byte: bool) -> bytes:
@@ -56,6 +60,7 @@ class Tokenizers:
             first[i] = token
         size = self.second.get_piece_size()
         self.bytes = first, [piece_bytes(self.second.id_to_piece(i), self.second.is_byte(i)) for i in range(size)]
+        self.known: dict[str, bytes | None] = {}
         self.sizes = tuple(np.array([len(token) for token in side], np.int64) for side in self.bytes)
         # Each id as text before another of its side, and at the end of a group.
         self.spelled = [f"{i}{mark}" for side, end in zip(self.bytes, "|;", strict=True) for i in range(len(side)) for mark in (",", end)]
@@ -63,14 +68,29 @@ class Tokenizers:
     def __reduce__(self) -> tuple:
         return Tokenizers, (self.tokens, self.model)
 
-    def encode(self, batch: list[str]) -> list[tuple[list[int], list[int]]]:
-        """The ids of each text on both sides; none where a side's tokens don't spell the text with a space before it."""
-        found = []
-        for text, second in zip(batch, self.second.encode(batch, num_threads=1), strict=True):
-            first = self.first.encode_ordinary(f" {text}") if text else []
-            spelled = [b"".join(map(side.__getitem__, ids)) for side, ids in zip(self.bytes, (first, second), strict=True)]
-            found.append((first, second) if text and spelled[0] == spelled[1] == f" {text}".encode() else ([], []))
-        return found
+    def learn(self, words: set[str]) -> None:
+        """Remember the second side's ids of words that begin with a space; None if their pieces don't spell them."""
+        new = list(words.difference(self.known))
+        # The model puts a space before each text, but not before an empty one.
+        for word, ids in zip(new, self.second.encode([word[1:] for word in new], num_threads=1), strict=True):
+            ids = ids if word != " " else [self.second.piece_to_id(SPACE_MARK)]
+            self.known[word] = np.array(ids, np.int32).tobytes() if b"".join(map(self.bytes[1].__getitem__, ids)) == word.encode() else None
+
+    def encode(self, batch: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of each text on both sides; none where the pieces don't spell the text with a space before it, as byte tokens always do."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        words = [SPACED_WORD.findall(f" {text}") if text else [] for text in batch]
+        self.learn({word for found in words for word in found})
+        sides: tuple[list[np.ndarray], list[np.ndarray]] = [], []
+        for text, found in zip(batch, words, strict=True):
+            ids = list(map(self.known.__getitem__, found))
+            spelled = bool(ids) and None not in ids
+            sides[0].append(self.first.encode_to_numpy(f" {text}", disallowed_special=()) if spelled else np.zeros(0, np.uint32))
+            sides[1].append(np.frombuffer(b"".join(ids), np.int32) if spelled else np.zeros(0, np.int32))
+        for word in {word for found in words for word in found if len(word) > CACHED_CHARS}:
+            del self.known[word]
+        return sides
 
 
 @dataclass
@@ -91,10 +111,11 @@ def align(tokenizers: Tokenizers, batch: list[str]) -> Aligned:
     stretches between the ends of either side.  Where both end, so does a group.
     """
     encoded = tokenizers.encode(batch)
-    counts = [np.fromiter((len(ids[side]) for ids in encoded), np.int64, len(encoded)) for side in (0, 1)]
-    ids = [np.fromiter((i for one in encoded for i in one[side]), np.int64, int(counts[side].sum())) for side in (0, 1)]
+    counts = [np.fromiter(map(len, side), np.int64, len(batch)) for side in encoded]
+    ids = [np.concatenate(side).astype(np.int64) for side in encoded]
     ends = [np.cumsum(tokenizers.sizes[side][ids[side]]) for side in (0, 1)]
-    cuts = np.union1d(*ends)
+    cuts = np.sort(np.concatenate(ends), kind="stable")
+    cuts = cuts[np.diff(cuts, prepend=-1) > 0]
     a, b = (np.searchsorted(side, cuts) for side in ends)
     owner = np.repeat(np.arange(len(batch)), counts[0])
     both = (ends[0][a] == cuts) & (ends[1][b] == cuts)
