@@ -37,6 +37,7 @@ from stationwx.functions.kernels import (DEFAULT_DATE, DEFAULT_HOURS, DEFAULT_LA
                                          DEFAULT_WIDTH_DAYS, DEFAULT_WIDTH_KM, DEFAULT_WIDTH_S,
                                          gaussian, vanishing_gap)
 from stationwx.functions.numeric import round_half_away
+from stationwx.sources.lines import parse_temperature_lines
 from stationwx.sources.sinks import materialize
 
 # The width grid searched by the backtest: 4 distance, 3 day and 3 time widths.
@@ -480,3 +481,36 @@ def best_widths(grid: DataFrame) -> DataFrame:
     return (grid.where(F.col("mae").isNotNull())
             .orderBy("mae", "width_km", "width_days", "width_s").limit(1)
             .select("width_km", "width_days", "width_s", "mae", "n_pairs"))
+
+
+def compare_methods(temps: DataFrame, stations: DataFrame, targets: DataFrame, hours=BACKTEST_HOURS) -> DataFrame:
+    """How far multiplied and added kernels miss what stations read, on the pairs that both can forecast.
+
+    One row per method, 'product' and 'additive': ``n_pairs``, ``mae`` and
+    ``bias`` (positive when too warm); both null without pairs.
+    """
+    placed = targets.where(F.col("station").isNotNull())
+    product, added = (make(temps, stations, placed, hours).withColumnRenamed("temp", name)
+                      for make, name in ((forecast_targets, "product"), (forecast_targets_additive, "additive")))
+    pairs = product.join(added, ["target_id", "hour"]).join(observed_at_targets(temps, placed), ["target_id", "hour"]).dropna()
+    # A single row, also without pairs.
+    scores = pairs.agg(F.count("*").alias("n_pairs"), F.array(*[
+        F.struct(F.lit(name).alias("method"), F.avg(F.abs(F.col(name) - F.col("observed"))).alias("mae"),
+                 F.avg(F.col(name) - F.col("observed")).alias("bias")) for name in ("product", "additive")]).alias("scores"))
+    return scores.select("n_pairs", F.explode("scores").alias("s")).select("s.method", "n_pairs", "s.mae", "s.bias")
+
+
+# --- straight from deliveries ---------------------------------------------------------
+
+def forecast_from_deliveries(lines: DataFrame, stations: DataFrame, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON,
+                             hours=DEFAULT_HOURS) -> DataFrame:
+    """Forecast the day after the latest temperature delivery from the delivered lines alone: ``forecast_date, hour, temp``.
+
+    ``stations`` is the register with the delivered lines merged in.  There are
+    no rows without a usable reading.
+    """
+    arrived = F.floor(F.unix_micros(F.max("received_at")) / 86_400_000_000).cast("int")
+    last = lines.where(F.col("file_kind") == "temperature").agg(F.date_from_unix_date(arrived).alias("day")).collect()[0].day
+    date = (last or dt.date(1970, 1, 1)) + dt.timedelta(days=1)
+    found = kernel_forecast(parse_temperature_lines(lines), stations, lat, lon, date, hours)
+    return found.select(F.lit(date).alias("forecast_date"), "hour", "temp")

@@ -15,11 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationwx.functions.calendar import in_years, with_calendar
+from stationwx.functions.numeric import exact_sum
+from stationwx.operators.quality import READING_COLUMNS, READING_KEY, latest_versions, version_preference
 from stationwx.session import list_folders, path_exists
 from stationwx.sources.lines import judge_reading_lines, judge_region_lines, judge_station_lines
 from stationwx.sources.sinks import write_table
 from stationwx.sources.tables import READINGS_SCHEMA
-from stationwx.operators.quality import READING_COLUMNS, latest_versions
 
 PUBLISHED_SCHEMA = "part string, run string"
 
@@ -42,14 +44,18 @@ def write_readings_by_year(readings: DataFrame, table_path: str) -> DataFrame:
         F.col("year").cast("int"), "n_rows", "n_stations", "min_date", "max_date")
 
 
-# --- temperature deliveries -------------------------------------------------------------
+# --- delivered readings ------------------------------------------------------------------
 
-def delivery_versions(lines: DataFrame) -> DataFrame:
-    """Valid 'temperature' delivery lines as reading versions that arrived at ``received_at``."""
-    judged = judge_reading_lines(lines.where(F.col("file_kind") == "temperature"), time_required=True)
-    return judged.where(F.col("reason").isNull()).select(
-        "station", "obs_date", "obs_time", "value", "quality", F.col("received_at").alias("loaded_at"),
-        "delivery_id")
+def judged_deliveries(lines: DataFrame, kind: str) -> DataFrame:
+    """The delivery lines of one kind of readings, judged; only precipitation may come without a time."""
+    return judge_reading_lines(lines.where(F.col("file_kind") == kind), time_required=kind != "precipitation")
+
+
+def delivery_versions(lines: DataFrame, kind: str = "temperature") -> DataFrame:
+    """Valid delivery lines of one kind as reading versions that arrived at ``received_at``."""
+    return judged_deliveries(lines, kind).where(F.col("reason").isNull()).select(
+        "station", "obs_date", F.nullif("obs_time", F.lit("")).alias("obs_time"), "value", "quality",
+        F.col("received_at").alias("loaded_at"), "delivery_id")
 
 
 def merge_versions(*frames: DataFrame) -> DataFrame:
@@ -106,8 +112,8 @@ def read_merged_readings(spark: SparkSession, table_path: str) -> DataFrame:
 
 def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, ledger_path: str,
                      quarantine_path: str, initial_readings: DataFrame | None = None,
-                     applied_at: dt.datetime | None = None) -> DataFrame:
-    """Merge pending temperature deliveries into a year-partitioned readings table.
+                     applied_at: dt.datetime | None = None, kind: str = "temperature") -> DataFrame:
+    """Merge pending deliveries of one kind of readings into a year-partitioned readings table.
 
     * When the table does not exist yet it is built, in one pass, from the
       current versions of ``initial_readings`` and the pending deliveries.
@@ -127,16 +133,15 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
 
     One job at a time may write to a table.  Returns the whole merged table.
     """
-    temp_lines = lines.where(F.col("file_kind") == "temperature")
-    judged = judge_reading_lines(temp_lines, time_required=True)
-    rejected = judged.where(F.col("reason").isNotNull()).select(
+    own_lines = lines.where(F.col("file_kind") == kind)
+    rejected = judged_deliveries(lines, kind).where(F.col("reason").isNotNull()).select(
         "delivery_id", "line_no", "file_kind", "line", "reason")
     if path_exists(spark, f"{quarantine_path}/_SUCCESS"):
         known = spark.read.parquet(quarantine_path).select("delivery_id", "line_no")
         rejected = rejected.join(known, ["delivery_id", "line_no"], "left_anti").select(*rejected.columns)
     rejected.write.mode("append").parquet(quarantine_path)
 
-    versions = delivery_versions(temp_lines)
+    versions = delivery_versions(own_lines, kind)
     runs = _published(spark, table_path)
     if runs is None:
         if initial_readings is None:
@@ -152,7 +157,7 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
     _publish(spark, table_path, runs | dict.fromkeys(written, run))
 
     stamp = applied_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ledger = temp_lines.groupBy("delivery_id").agg(
+    ledger = own_lines.groupBy("delivery_id").agg(
         F.max("file_name").alias("file_name"), F.max("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("n_lines")).withColumn("applied_at", F.lit(stamp))
     if path_exists(spark, f"{ledger_path}/_SUCCESS"):
@@ -162,6 +167,37 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, led
     return read_merged_readings(spark, table_path)
 
 
+# --- what deliveries change ------------------------------------------------------------
+
+def revised_months(readings: DataFrame, delivered: DataFrame, first_year: int = 1993, last_year: int = 2016) -> DataFrame:
+    """The station months whose precipitation the delivered versions change.
+
+    Returns ``station, year, month, old_precip, new_precip`` (null without any
+    value) and ``n_changed``: keys that get another winning value or are
+    new.  Only the months that deliveries touch are read from the readings.
+    Each key's winners with and without the deliveries come from one aggregation.
+    """
+    month = ["station", "year", "month"]
+    delivered = with_calendar(in_years(delivered.select(*READING_COLUMNS), first_year, last_year))
+    loaded = with_calendar(in_years(readings.select(*READING_COLUMNS), first_year, last_year)).join(
+        delivered.select(*month).distinct(), month, "left_semi")
+    versions = loaded.withColumn("known", F.lit(True)).unionByName(delivered.withColumn("known", F.lit(False)))
+    preference = version_preference()
+    winners = versions.groupBy(*READING_KEY, "year", "month").agg(
+        F.min(F.when(F.col("known"), preference)).alias("old"), F.min(preference).alias("new"))
+    changed = F.col("old").isNull() | ~F.col("old.value").eqNullSafe(F.col("new.value"))
+    return winners.groupBy(*month).agg(
+        exact_sum("old.value").alias("old_precip"), exact_sum("new.value").alias("new_precip"),
+        F.count_if(changed).alias("n_changed")).where(F.col("n_changed") > 0)
+
+
+def republished_totals(published: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Monthly totals (``year, month, station, monthly_precip``) with the revised months put in place of the old ones."""
+    revised = revisions.select("year", "month", "station", F.col("new_precip").alias("monthly_precip"))
+    kept = published.join(revised, ["year", "month", "station"], "left_anti")
+    return kept.unionByName(revised.where(F.col("monthly_precip").isNotNull()))
+
+
 # --- station register -----------------------------------------------------------------
 
 REGISTER_COLUMNS = ("station", "station_name", "height_m", "lat", "lon", "elevation_m", "active_from",

@@ -6,7 +6,9 @@ exact repeats or as corrections with another value and a later load time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 READING_KEY = ("station", "obs_date", "obs_time")
@@ -52,6 +54,24 @@ def current_readings(readings: DataFrame) -> DataFrame:
         *READING_COLUMNS, F.col("n_versions").cast("bigint"))
 
 
+def reading_history(readings: DataFrame) -> DataFrame:
+    """Every version of each reading with the time it was valid: ``valid_from`` its arrival, ``valid_to`` the next one's.
+
+    ``valid_to`` is null for the current version.  Versions that arrived
+    together leave one, the preferred.  Repeats fold before the versions of a key are put in order.
+    """
+    versions = latest_versions(readings.withColumn("valid_from", F.col("loaded_at")), (*READING_KEY, "valid_from"))
+    later = Window.partitionBy(*READING_KEY).orderBy("valid_from")
+    return versions.select(*READING_KEY, "value", "quality", "valid_from", F.lead("valid_from").over(later).alias("valid_to"))
+
+
+def readings_as_of(history: DataFrame, time: dt.datetime | Column) -> DataFrame:
+    """The readings as they were known at a time, from ``reading_history``."""
+    at = time if isinstance(time, Column) else F.lit(time)
+    known = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return history.where(known).select(*READING_KEY, "value", "quality", F.col("valid_from").alias("loaded_at"))
+
+
 def duplicate_reading_groups(readings: DataFrame) -> DataFrame:
     """Keys read more than once: exact repeats told apart from conflicting values.
 

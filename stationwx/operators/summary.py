@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwx.functions.calendar import with_calendar
+from stationwx.functions.numeric import exact_sum
 from stationwx.operators.precipitation import daily_total
 from stationwx.operators.temperature import monthly_mean_column, station_month_days
 
@@ -21,7 +22,7 @@ def station_monthly_climate(temps: DataFrame, precip: DataFrame) -> DataFrame:
         "year", "month", "station", monthly_mean_column().alias("mean_temp"),
         F.col("n_days").alias("n_temp_days"))
     wet = (with_calendar(daily_total(precip)).groupBy("year", "month", "station")
-           .agg(F.sum(F.col("daily_precip").cast("decimal(28,1)")).cast("double").alias("monthly_precip"),
+           .agg(exact_sum("daily_precip").alias("monthly_precip"),
                 F.count(F.lit(1)).alias("n_precip_days")))
     out = temp.join(wet, ["year", "month", "station"], "full")
     return out.select(F.col("year").cast("int"), F.col("month").cast("int"), "station", "mean_temp",
@@ -46,7 +47,7 @@ def station_yearly_summary(temps: DataFrame, precip: DataFrame) -> DataFrame:
         F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp"),
         F.avg("mean_temp").alias("mean_temp"), F.sum("n_days").alias("n_temp_days"))
     wet = (with_calendar(daily_total(precip)).groupBy("station", "year")
-           .agg(F.sum(F.col("daily_precip").cast("decimal(28,1)")).cast("double").alias("total_precip"),
+           .agg(exact_sum("daily_precip").alias("total_precip"),
                 F.count(F.lit(1)).alias("n_precip_days")))
     out = temp.join(wet, ["station", "year"], "full")
     return out.select("station", F.col("year").cast("int"), "min_temp", "max_temp", "mean_temp",

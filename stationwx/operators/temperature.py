@@ -187,11 +187,11 @@ def top_station_monthly_means(temps: DataFrame, n: int = 20, first_year: int | N
                               last_year: int | None = 2014) -> DataFrame:
     """The n warmest station-months, numbered from 1.
 
-    ``orderBy(..).limit(n)`` plans as a top-k that keeps n rows per task, so
-    only n rows per task cross the shuffle; numbering the n rows is trivial.
+    Each task keeps its n best rows and only those cross the shuffle; numbering
+    the n rows is trivial.
     """
-    order = [F.col("mean_temp").desc(), F.col("year").asc(), F.col("month").asc(), F.col("station").asc()]
-    best = station_monthly_mean(temps, first_year, last_year).orderBy(*order).limit(n)
+    best = top(station_monthly_mean(temps, first_year, last_year), ["mean_temp"], n=n)
+    order = [F.desc("mean_temp"), "year", "month", "station"]
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                        "year", "month", "station", "mean_temp")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwx.operators import forecast, maintenance, precipitation, quality, regional, summary, temperature
+from stationwx.operators import climate, forecast, maintenance, neighbours, precipitation, quality, regional, summary, temperature
 from stationwx.plans import exports, sql
 from stationwx.session import run_folder
 from stationwx.sources import lines
@@ -77,7 +77,7 @@ def station_monthly_readings_above_threshold_all_years(spark: SparkSession, fold
 def monthly_warm_station_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct stations with a reading above 10 degrees per month of 1950-2014, largest first."""
     result = temperature.monthly_stations_above(_t(spark, folder).temperature)
-    return result.orderBy(F.col("n_stations").desc(), "year", "month")
+    return temperature.ordered(result, ["n_stations"], descending=True)
 
 
 def monthly_warm_station_count_sql(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def monthly_warm_station_count_sql(spark: SparkSession, folder: str) -> DataFram
 def approx_monthly_warm_station_count(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of the distinct warm stations per month, for very large inputs."""
     result = temperature.approx_monthly_stations_above(_t(spark, folder).temperature)
-    return result.orderBy(F.col("n_stations").desc(), "year", "month")
+    return temperature.ordered(result, ["n_stations"], descending=True)
 
 
 # --- daily and monthly statistics --------------------------------------------------------
@@ -334,6 +334,54 @@ def kernel_width_selection(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.best_widths(forecast.width_grid_search(t.temperature, t.stations, t.forecast_targets))
 
 
+def forecast_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Error and bias of multiplied and of added kernels at targets on stations, on the same pairs."""
+    t = _t(spark, folder)
+    return forecast.compare_methods(t.temperature, t.stations, t.forecast_targets)
+
+
+def forecast_from_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast for the default place on the day after the latest delivery, from the delivered files alone."""
+    t = _t(spark, folder)
+    return forecast.forecast_from_deliveries(t.delivery_lines, maintenance.register_upsert(t.stations, t.delivery_lines))
+
+
+# --- stations beside their neighbours, and climate statistics -------------------------------
+
+def station_neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's daily temperature beside the weighted mean of its neighbours within 150 km."""
+    t = _t(spark, folder)
+    return neighbours.neighbour_check(t.temperature, t.stations)
+
+
+def gap_filled_daily_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """An unbroken daily series for each station, missing days estimated from neighbours and marked."""
+    t = _t(spark, folder)
+    return neighbours.gap_filled_daily(t.temperature, t.stations)
+
+
+def station_record_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The year in which each station's record most likely jumps against its neighbours."""
+    t = _t(spark, folder)
+    return neighbours.record_breaks(t.temperature, t.stations)
+
+
+def hot_and_dry_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken run of hot days and of dry days at each station."""
+    t = _t(spark, folder)
+    return climate.hot_and_dry_spells(t.temperature, t.precipitation)
+
+
+def rainfall_return_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily rainfall that each station should reach once in 2, 10, 50 and 100 years."""
+    return climate.rainfall_return_levels(_t(spark, folder).precipitation)
+
+
+def calendar_day_normal_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Low, middle and high normal temperature of each station and calendar day, 1950-1980."""
+    return climate.calendar_day_ranges(_t(spark, folder).temperature)
+
+
 # --- delivered lines and data quality ------------------------------------------------------
 
 def _parse_with_quarantine(spark: SparkSession, folder: str, kind: str, columns: list[str]) -> DataFrame:
@@ -398,6 +446,15 @@ def current_precipitation_readings(spark: SparkSession, folder: str) -> DataFram
     return write_table(result, run_folder(spark, "current_precipitation_readings"))
 
 
+def temperature_reading_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each temperature reading with the time it was valid, written as a table.
+
+    ``operators.quality.readings_as_of`` reads from it what was known at a time.
+    """
+    history = quality.reading_history(_t(spark, folder).temperature)
+    return write_table(history, run_folder(spark, "temperature_reading_history"))
+
+
 def duplicate_reading_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Reading keys that occur more than once, exact repeats told from conflicting values."""
     return quality.duplicate_reading_groups(_t(spark, folder).temperature)
@@ -435,6 +492,22 @@ def delivery_ingest_upsert(spark: SparkSession, folder: str, out: str | None = N
                                         initial_readings=t.temperature)
 
 
+def precipitation_delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The station months that delivered precipitation changes, with their totals before and after.
+
+    Also writes the merged readings, the rejected lines and all monthly totals as they now stand.
+    """
+    t = _t(spark, folder)
+    out = run_folder(spark, "precipitation_revisions")
+    maintenance.apply_deliveries(spark, t.delivery_lines, f"{out}/precipitation_readings", f"{out}/applied_deliveries",
+                                 f"{out}/rejected_lines", initial_readings=t.precipitation, kind="precipitation")
+    revisions = write_table(maintenance.revised_months(
+        t.precipitation, maintenance.delivery_versions(t.delivery_lines, "precipitation")), f"{out}/revisions")
+    published = precipitation.station_monthly_total(quality.current_readings(t.precipitation))
+    write_table(maintenance.republished_totals(published, revisions), f"{out}/station_monthly_totals")
+    return revisions
+
+
 def station_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered register lines merged into the station table."""
     t = _t(spark, folder)
