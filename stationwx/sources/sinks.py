@@ -55,12 +55,13 @@ def write_text(df: DataFrame, path: str, line: Column, order_by: list[Column], b
     ordered.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False,
+                compression: str = "snappy") -> DataFrame:
     """Write a Parquet table and return it read back.
 
     The path must not exist yet, unless ``replace`` says to replace an existing table as a whole.
     """
-    writer = df.write.mode("overwrite" if replace else "errorifexists")
+    writer = df.write.mode("overwrite" if replace else "errorifexists").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -72,7 +73,8 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
 
     Cuts the lineage: later stages read the written files, which survive the
     loss of the executors that computed them, and several branches of a plan
-    can read one result without computing it again.
+    can read one result without computing it again.  They are compressed more
+    tightly than tables to keep, as they share the disk with all else of the run.
     """
     from stationwx.session import run_folder
-    return write_table(df, run_folder(df.sparkSession, name), partition_by)
+    return write_table(df, run_folder(df.sparkSession, name), partition_by, compression="zstd")
