@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from stationwx.llm.arrow import slices, texts
 from stationwx.llm.bpe import Vocabulary
-from stationwx.session import run_folder
+from stationwx.sources.sinks import materialize
 
 # How byte-level BPE splits a text into words, for a library without the \p{White_Space} class.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -175,10 +175,8 @@ def alignment_runs(docs: DataFrame, byte_vocabulary: str, piece_model: str, keep
             yield run_of(keys, parts, keep_groups)
 
     schema = f"keys array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, groups array<string>, pairs array<long>, holders array<long>, docs array<int>, links array<int>"
-    path = run_folder(docs.sparkSession, "alignment-runs")
-    (docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(run, schema)
-     .withColumn("run", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
-    return docs.sparkSession.read.parquet(path)
+    runs = docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(run, schema)
+    return materialize(runs.withColumn("run", F.monotonically_increasing_id()), "alignment-runs")
 
 
 def corresponding_tokens(runs: DataFrame) -> DataFrame:

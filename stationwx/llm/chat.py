@@ -16,8 +16,9 @@ PARTS = "array<struct<kind: string, text: string, ref: string, width: int, heigh
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # What an attachment takes in a model's context: a token for each image tile, a part of a second of sound, or a share of a page.
 TILE_PIXELS, TOKENS_PER_SECOND, TOKENS_PER_PAGE = 28, 25, 256
-# Strings that chat templates use as control strings, here or elsewhere, begin with one of these.
-CONTROL = r"([<\[])(?=[\\|]|/?s>|/?INST\])"
+# Strings that chat templates use as control strings, here or elsewhere, begin with one of these.  One that
+# a text ends in the middle of counts too, as the next part may go on with it.
+CONTROL = r"([<\[])(?=[\\|]|/?s>|/?INST\]|/?(s|I|IN|INS|INST)?\z)"
 
 
 def escape(text: Column) -> Column:

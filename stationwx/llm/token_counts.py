@@ -4,7 +4,8 @@ The tokens of a prefix are those of a shorter prefix and one more.  So the
 last token of each prefix of a word, and with it the count, follows from the
 prefixes before it: it is the one token ending there that stays apart from
 the last token of what it leaves.  The counts answer how many tokens a cut
-text has and where to cut it for a budget.
+text has and where to cut it for a budget.  They are kept as the steps from each
+count to the next, which are mostly 0 or 1 and take a few bits in a written table.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from operator import sub
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwx.llm.arrow import slices, texts
@@ -107,16 +108,16 @@ class PrefixCounter:
         return np.concatenate(parts)
 
 
-def prefix_counts(docs: DataFrame, vocabulary_path: str, budget: int | None = None, keep_counts: bool = True,
+def prefix_counts(docs: DataFrame, vocabulary_path: str, budget: int | None = None, keep_steps: bool = True,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """Count tokens at every prefix of every whole text.
 
     Returns, for each row of ``docs``: the key, ``n_bytes`` (UTF-8),
-    ``n_tokens`` of the whole text, ``counts`` (array of int; ``counts[i]`` is
-    the token count of the first ``i`` characters) where ``keep_counts`` is
-    set, and ``fitting_chars``, the most characters from the start that take
-    at most ``budget`` tokens (null without a budget).  A null text counts as
-    empty: 0 tokens and ``counts`` of one 0.  Other columns are not returned.
+    ``n_tokens`` of the whole text, ``steps`` where ``keep_steps`` is set (array of
+    int; the first ``i`` add up to the token count of the first ``i`` characters,
+    see ``tokens_in_first``), and ``fitting_chars``, the most characters from the start that
+    take at most ``budget`` tokens (null without a budget).  A null text counts as
+    empty: 0 tokens and no steps.  Other columns are not returned.
     """
     # A worker keeps the counter, and the words it has met, for all tasks that it runs.
     shared = docs.sparkSession.sparkContext.broadcast(PrefixCounter(Vocabulary.read(vocabulary_path)))
@@ -130,15 +131,16 @@ def prefix_counts(docs: DataFrame, vocabulary_path: str, budget: int | None = No
             fitting = [int(np.flatnonzero(c <= budget)[-1]) for c in counts] if budget is not None else [None] * len(found)
             columns = [batch.column(0), pa.array([len(t.encode()) for t in found], pa.int64()),
                        pa.array([int(c[-1]) for c in counts], pa.int64()), pa.array(fitting, pa.int64())]
-            if keep_counts:
-                ends = np.cumsum([0, *map(len, counts)]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(counts).astype(np.int32))))
-            yield pa.RecordBatch.from_arrays(columns, ["key", "n_bytes", "n_tokens", "fitting_chars", "counts"][:len(columns)])
+            if keep_steps:
+                steps = [np.diff(c).astype(np.int32) for c in counts]
+                ends = np.cumsum([0, *map(len, steps)]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(steps))))
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n_bytes", "n_tokens", "fitting_chars", "steps"][:len(columns)])
 
-    schema = f"key {kind}, n_bytes long, n_tokens long, fitting_chars long" + ", counts array<int>" * keep_counts
+    schema = f"key {kind}, n_bytes long, n_tokens long, fitting_chars long" + ", steps array<int>" * keep_steps
     return docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
-def tokens_in_first(counts, n_chars):
-    """How many tokens the first ``n_chars`` characters take, from a ``counts`` column (all of them if the text is shorter)."""
-    return F.get(counts, F.least(F.lit(n_chars), F.size(counts) - 1))
+def tokens_in_first(steps: Column, n_chars: int) -> Column:
+    """How many tokens the first ``n_chars`` characters take, from a ``steps`` column (all of them if the text is shorter)."""
+    return F.aggregate(F.slice(steps, 1, n_chars), F.lit(0), lambda total, step: total + step)

@@ -1,12 +1,15 @@
 """Corpus operators on small made-up texts, against plain restatements of what they return."""
 
+import hashlib
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationwx.llm import bpe, chat, components, context_mixing, decontamination, passages, quality_model, quality_rules, simhash, token_counts, warc
@@ -45,7 +48,7 @@ def test_every_prefix_count_equals_encoding_the_prefix(docs):
     for row in token_counts.prefix_counts(docs.where("doc_id < 10"), vocabulary(), budget=3).collect():
         text = ODD[row.doc_id] or ""
         counts = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
-        assert row.counts == counts and row.n_tokens == counts[-1] and row.n_bytes == len(text.encode())
+        assert [0, *accumulate(row.steps)] == counts and row.n_tokens == counts[-1] and row.n_bytes == len(text.encode())
         assert row.fitting_chars == max(i for i, n in enumerate(counts) if n <= 3)
 
 
@@ -53,8 +56,10 @@ def test_document_token_counts_are_written_for_every_prefix(spark, docs, tmp_pat
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     found = document_token_counts(spark, str(tmp_path))
     written = spark.read.parquet(*found.inputFiles())
-    assert found.count() == docs.count() and "counts" in written.columns
-    assert all(r.counts[-1] == r.n_tokens and r.counts[r.fitting_chars] <= 512 for r in written.collect())
+    assert found.count() == docs.count() and "steps" in written.columns
+    assert all(sum(r.steps) == r.n_tokens and sum(r.steps[:r.fitting_chars]) <= 512 for r in written.collect())
+    cut = written.select("n_tokens", "steps", *[token_counts.tokens_in_first(F.col("steps"), n).alias(f"first_{n}") for n in (0, 7, 10**6)])
+    assert all((r.first_0, r.first_7, r.first_1000000) == (0, sum(r.steps[:7]), r.n_tokens) for r in cut.collect())
 
 
 def test_benchmark_hits_match_brute_force(spark, docs, empty):
@@ -209,6 +214,32 @@ def test_chat_reads_back_with_attachments(spark):
     assert rows[1].trained == forged and [tuple(t) for t in rows[2].turns] == [("", "")]
 
 
+def test_control_strings_split_over_parts_read_back(spark):
+    part = lambda text: ("text", text, None, None, None, None, None)
+    # Made-up parts that only together spell control strings.
+    cuts = [[s[:i], s[i:j], s[j:]] for s in ("a <|end|> b", "</s>", "[/INST]", "<s>", "[INST]", "<\\|text|>") for i in range(len(s) + 1) for j in range(i, len(s) + 1)]
+    turns = [(n, 0, "assistant", [part(text) for text in cut]) for n, cut in enumerate(cuts)]
+    formatted = chat.format_chat(spark.createDataFrame(turns, f"conv_id long, turn int, role string, parts {chat.PARTS}"))
+    found = {r.conv_id: r for r in formatted.select("conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert all([tuple(t) for t in found[n].turns] == [("assistant", "".join(cut))] for n, cut in enumerate(cuts))
+    assert not any(control in found[n].formatted for n in found for control in ("</s>", "[/INST]", "<s>", "[INST]"))
+
+
+def test_conversation_digests_equal_the_source(spark):
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    # Made-up turns with control strings, out of order, with a null and columns named like the result's.
+    said = [(1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 0, "user", "é <|end|>"), (1, 2, "assistant", "<"), (2, 0, "user", None)]
+    rows = spark.createDataFrame([(*turn, "x", 1) for turn in said], "conv_id long, turn int, role string, text string, formatted string, n_turns int")
+    found = {r.conv_id: r for r in chat.digests(chat.format_chat(rows, content="text")).collect()}
+    for conversation in (1, 2):
+        turns = sorted(turn[1:] for turn in said if turn[0] == conversation)
+        trained = "".join(text for _, role, text in turns if role == "assistant")
+        r = found[conversation]
+        assert (r.n_turns, r.turns_sha256) == (len(turns), digest("".join(f"{role}\n{text or ''}\n" for _, role, text in turns)))
+        assert (r.loss_chars, r.loss_sha256) == (len(trained), digest(trained))
+    assert chat.digests(chat.format_chat(rows.where("false"), content="text")).count() == 0
+
+
 def test_archives_round_trip(spark):
     long = "é" * 600
     pages = [(1, "http://a/ü\r\nx", long), (2, None, long), (3, "b", "short"), (4, "b", "short"), (5, "c", None)]
