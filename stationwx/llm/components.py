@@ -15,18 +15,19 @@ def components(links: DataFrame) -> DataFrame:
     links of a node to itself don't matter.  Returns ``node`` and ``root``
     (both bigint) for every node that occurs in a link to another node.
 
-    Each round points every node to its smallest neighbour and then lets the
-    links run between the nodes pointed to, until none is left.  Only nodes
-    smaller than all their neighbours remain, so the rounds are few.  Each
-    round is written to the session's shared folder, so a lost executor costs
-    no earlier round.
+    Each round points every node to its smallest neighbour, follows the pointers
+    to their ends and lets the links run between those, until none is left.  Only nodes
+    smaller than all their neighbours remain, at most half of those with links.
+    Following doubles the steps each time, so a chain of n links takes about log2(n)
+    of them.  All is written to the session's shared folder, so a lost
+    executor costs nothing that was done before.
     """
     links = _merged(links, materialized_as="links")
     pointers = []
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        to = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-                         .select("node", F.least("node", "least").alias("root")), "pointers")
+        to = _followed(materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+                                   .select("node", F.least("node", "least").alias("root")), "pointers"))
         pointers.append(to)
         a = to.select(F.col("node").alias("a"), F.col("root").alias("a_root"))
         b = to.select(F.col("node").alias("b"), F.col("root").alias("b_root"))
@@ -41,6 +42,16 @@ def components(links: DataFrame) -> DataFrame:
     return found
 
 
+def _followed(pointers: DataFrame) -> DataFrame:
+    """Each node with the end of the pointers that start there."""
+    while True:
+        after = pointers.select(F.col("node").alias("root"), F.col("root").alias("last"))
+        longer = materialize(pointers.join(after, "root").select("node", F.col("last").alias("root"), (F.col("last") != F.col("root")).alias("moved")), "pointers")
+        if longer.where("moved").isEmpty():
+            return pointers
+        pointers = longer.drop("moved")
+
+
 def _merged(links: DataFrame, materialized_as: str) -> DataFrame:
     """Each link once, smaller node first, without those of a node to itself."""
     return materialize(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),

@@ -17,12 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from stationwx.llm.arrow import slices, texts
+from stationwx.sources.sinks import materialize
 
 WINDOW = 13
-# Benchmark text (bytes) searched for in one pass; a larger benchmark takes more passes.
-PASS_BYTES = 64 << 20
+# Benchmark text (bytes) searched for in one pass; a larger benchmark takes more passes.  Its patterns take some 70 times as much memory to build.
+PASS_BYTES = 4 << 20
 TABLE_BITS = 18
 # A-Z in lower case; other ASCII characters that are neither letters nor digits separate words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -142,15 +144,19 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     """
     sized = benchmark.select(benchmark[item].cast("string").alias("item"), benchmark[text].alias("text")).dropna()
     passes = -(-(sized.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES) or 1
-    kind = docs.schema[key].dataType.simpleString()
+    schema = StructType([StructField("key", docs.schema[key].dataType), *StructType.fromDDL(
+        "text string, n_words long, spans array<struct<start: long, end: long>>, items array<string>").fields])
     found = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<struct<start: long, end: long>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))
     for number in range(passes):
         part = sized.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).distinct()
         shared = docs.sparkSession.sparkContext.broadcast(Benchmark(sorted(map(tuple, part.collect())), window))
-        found = found.mapInArrow(_search(shared, last=number == passes - 1),
-                                 f"key {kind}, text string, n_words long, spans array<struct<start: long, end: long>>, items array<string>")
+        found = found.mapInArrow(_search(shared, last=number == passes - 1), schema)
+        if number < passes - 1:
+            # Written between passes, so that a task holds one part at a time.
+            found = materialize(found, "benchmark-search")
+            shared.unpersist()
     return found.select(F.col("key").alias(key), "n_words", "spans", "items")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwx.llm.arrow import slices, texts
+from stationwx.llm.joins import sent_if_small
 from stationwx.llm.shingles import shingle_hashes, words_of
 from stationwx.sources.sinks import materialize
 
@@ -194,6 +195,19 @@ def passage(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple
 
 def alike(a: np.ndarray, b: np.ndarray, width: int) -> list[tuple[int, int, int, int, float]]:
     """The passages of shingles ``a`` and ``b`` that are near duplicates: ranges in both, ends excluded, and their similarity."""
+    found, left = [], [(0, len(a))]
+    while left:
+        start, end = left.pop()
+        new = alike_in_order(a[start:end], b, width)
+        found += [(start + s, start + e, *rest) for s, e, *rest in new]
+        # What is left of ``a`` may repeat the same part of ``b`` once more.
+        ends = zip([0, *[f[1] for f in new]], [*[f[0] for f in new], end - start], strict=True) if new else ()
+        left += [(start + s, start + e) for s, e in ends if e - s >= width]
+    return sorted(found)
+
+
+def alike_in_order(a: np.ndarray, b: np.ndarray, width: int) -> list[tuple[int, int, int, int, float]]:
+    """The same, each part of ``b`` once."""
     x, y = numbered(a), numbered(b)
     order = np.argsort(y)
     at = np.minimum(np.searchsorted(y[order], x), len(b) - 1)
@@ -220,11 +234,7 @@ def alike(a: np.ndarray, b: np.ndarray, width: int) -> list[tuple[int, int, int,
         if high - low > 1:
             cut = low + 1 + int(gaps.argmax())
             open_ += [(low, cut), (cut, high)]
-    found.sort()
-    # What is left of ``a`` may repeat the same part of ``b`` once more.
-    ends = zip([0, *[f[1] for f in found]], [*[f[0] for f in found], len(a)], strict=True) if found else ()
-    again = [(s + start, e + start, *rest) for start, end in ends if end - start >= width for s, e, *rest in alike(a[start:end], b, width)]
-    return sorted(found + again)
+    return sorted(found)
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -242,7 +252,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc
     width = min_words - SHINGLE + 1
     found = materialize(all_seeds(docs, key, text, min_words), "seeds")
     met = meetings(found, "meetings")
-    wanted = met.select("doc").union(met.select("other_doc")).distinct()
+    wanted = sent_if_small(materialize(met.select("doc").union(met.select("other_doc")).distinct(), "wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -282,6 +292,7 @@ def without_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id",
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([remaining(t, [(s["start"], s["end"]) for s in found]) for t, found in zip(texts, spans, strict=True)])
 
+    spans = sent_if_small(materialize(spans, "spans"))
     joined = docs.join(spans, docs[key] == F.col("_doc"), "left")
     changed = joined.where("_spans is not null").withColumn(text, cut(text, "_spans"))
     return joined.where("_spans is null").union(changed).select(*docs.columns)

@@ -108,6 +108,28 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_a_long_rising_chain_takes_few_steps(spark, monkeypatch):
+    written, write = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda table, name: written.append(name) or write(table, name))
+    links = [(i, i + 1) for i in range(1000)] + [(2000 + i, 2001 + (i * 7) % 50) for i in range(50)]
+    found = dict(components.components(spark.createDataFrame(links, "a long, b long").repartition(4)).collect())
+    assert {found[i] for i in range(1001)} == {0} and len(written) <= 20
+
+
+def test_a_passage_repeated_very_often_is_found_each_time():
+    passage = np.random.default_rng(1).integers(0, 1 << 31, 50)
+    found = passages.alike(np.tile(np.r_[passage, 0, 1, 2], 1100), passage, 46)
+    assert len(found) == 1100 and all(f[2:4] == (0, 50) for f in found)
+
+
+def test_benchmark_in_several_passes_gives_the_same(spark, docs, monkeypatch):
+    benchmark = spark.createDataFrame([(i, PROSE(5) if i % 2 else (ODD[10] or "")[i * 90:i * 90 + 200]) for i in range(20)], "item_id long, text string")
+    once, size = decontamination.benchmark_hits(docs, benchmark).collect(), benchmark.count() * 50
+    monkeypatch.setattr(decontamination, "PASS_BYTES", size)
+    assert sorted(map(str, once)) == sorted(map(str, decontamination.benchmark_hits(docs, benchmark).collect()))
+    assert any(r["items"] for r in once)
+
+
 def test_repeated_passages_are_found_and_cut(spark, empty):
     shared = PROSE(80).split()
     near = shared[:40] + ["edited"] + shared[41:]
@@ -266,6 +288,10 @@ def test_pipeline_judges_rows_whose_ids_repeat_or_are_missing(spark, tmp_path):
     docs = spark.createDataFrame([(5, copied), (5, copied), (None, copied), (7, copied), (7, clean), (None, alone), (None, alone)], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert Counter(map(tuple, kept)) == Counter([(5, copied), (7, clean), (None, alone)])
+    # The same id on a row that repeats a passage and on a clean one; a copy without id.
+    repeats = docs.limit(0).union(spark.createDataFrame([(1, f"{PROSE(9)} {copied}"), (2, clean), (2, f"short {copied}"), (None, copied)], docs.schema)).coalesce(1)
+    left = corpus_pipeline.cut_repeated_passages(spark, repeats, str(tmp_path)).collect()
+    assert sorted((r.doc_id, len(r.text.split())) for r in left) == [(1, 89), (2, 1), (2, 80)]
     spark.createDataFrame([(1, copied)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
     assert Counter(map(tuple, kept)) == Counter([(7, clean), (None, alone), (None, alone)])
