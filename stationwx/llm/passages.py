@@ -1,12 +1,10 @@
-"""Near-duplicate passages shared by documents, found from the runs of words that they share.
-
-Near duplicates of enough words always share an unbroken run of shingles: the
-few edits that they may have leave one.  From every such run the same short
-seeds are picked, by hashes of the text alone.  Documents with the same seed meet.
-Where a seed is common to many documents, their passages are told apart by
-all of their shingles, and by two seeds together, so that those that share more
-than the seed meet whatever other documents lie between.  Where documents
-met, they are compared shingle by shingle.
+"""Near-duplicate passages shared by documents, found from the least hashes that they share.
+
+Two passages have the same least hash with a probability that is their similarity.
+All passages of a text, of every place and length, are therefore grouped into compact windows
+by two least hashes together, and for several pairs of hash functions.  Windows with
+equal hashes meet across documents if the ranges around them leave room for a
+passage.  Where documents met, they are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -21,115 +19,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwx.llm.arrow import slices, texts
+from stationwx.llm.compact_windows import MIX, compact_windows
 from stationwx.llm.joins import sent_if_small
 from stationwx.llm.shingles import shingle_hashes, words_of
 from stationwx.sources.sinks import materialize
 
 SHINGLE, SIMILARITY, MIN_WORDS = 5, 0.8, 50
-MIX = np.uint64(0x9E3779B97F4A7C15)
-# The unbroken run that near duplicates share: one edited word leaves 41 of 46 shingles in two runs, and more edits need longer passages.
-RUN = 21
+# Pairs of hash functions: 0.6 % of passages with just the similarity wanted have no pair of least hashes in common.
+PAIRS = 5
 # How many places an edit may move the words of one passage against the other, and the gap from which a passage's end must outweigh it.
 SHIFT, GAP = 16, 12
-# How many of the following seeds each seed of many documents is joined with.
-JOINED = 3
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def mixed(hashes: np.ndarray) -> np.ndarray:
-    found = (hashes ^ (hashes >> np.uint64(32))) * MIX
-    found = (found ^ (found >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return found ^ (found >> np.uint64(32))
-
-
-def run_hashes(shingles: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the shingles of every run of ``length``."""
-    sums = np.cumsum(np.r_[np.uint64(0), mixed(shingles)])
-    return mixed(sums[length:] - sums[:-length])
-
-
-def seed_length(width: int) -> int:
-    return min(RUN, max(1, (width - SHINGLE + 1) // 2)) // 2 + 1
-
-
-def seeds(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of a text's seeds: the least hash of each few neighbours, so that every shared run has one."""
-    length = seed_length(width)
-    hashes = run_hashes(shingles, length)
-    near = min(RUN, max(1, (width - SHINGLE + 1) // 2)) - length + 1
-    places = np.unique(np.lib.stride_tricks.sliding_window_view(hashes, near).argmin(1) + np.arange(len(hashes) - near + 1))
-    return places, hashes[places]
-
-
-def batch_of(parts: list[tuple[np.ndarray, int, np.ndarray]]) -> pa.RecordBatch:
-    """Rows of hash, document and place from the hashes and places of some documents."""
-    hashes, places = (np.concatenate([part[i] for part in parts]) for i in (0, 2))
-    docs = np.repeat(np.array([doc for _, doc, _ in parts], np.int64), [len(part[0]) for part in parts])
-    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(docs), pa.array(places.astype(np.int32))], ["hash", "doc", "place"])
-
+def all_windows(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
+    """The compact windows of every whole text that is long enough: where they lie, and how far they reach before and after that place."""
+    width = min_words - SHINGLE + 1
 
-def all_seeds(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """The seeds of every whole text that is long enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            parts = []
-            for doc, value in zip(batch.column(0).to_pylist(), texts(batch.column(1)), strict=True):
-                words = words_of(value)
-                if len(words) >= min_words:
-                    places, hashes = seeds(shingle_hashes(words, SHINGLE) >> np.uint64(32), min_words - SHINGLE + 1)
-                    parts.append((hashes, doc, places))
-            if parts:
-                yield batch_of(parts)
+            shingles = [shingle_hashes(words, SHINGLE) if len(words) >= min_words else np.zeros(0, np.uint64) for words in map(words_of, texts(batch.column(1)))]
+            ends = np.cumsum([len(s) for s in shingles])
+            hashes, places, starts, after = compact_windows(np.concatenate(shingles), np.r_[0, ends[:-1]], ends, width, PAIRS)
+            row = np.searchsorted(ends, places, "right")
+            columns = [places - np.r_[0, ends][row], places - starts, after - places]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(row)),
+                                              *[pa.array(c.astype(np.int32)) for c in columns]], ["hash", *PLACE])
 
     return docs.select(docs[key].cast("bigint").alias("doc"), docs[text].alias("text")).where("doc is not null").mapInArrow(
-        run, "hash bigint, doc bigint, place int")
+        run, "hash bigint, doc bigint, place int, before int, after int")
 
 
-def passages_of_common_seeds(found: DataFrame, common: DataFrame, shingles: DataFrame, width: int) -> DataFrame:
-    """Hashes of all passages of ``width`` shingles around seeds that many documents have, and of those seeds with the next ones."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 64):
-            parts = []
-            for row in range(batch.num_rows):
-                doc, own = batch.column(0)[row].as_py(), np.asarray(batch.column(1)[row].values).view(np.uint32).astype(np.uint64)
-                if len(own) < width:
-                    continue
-                at = np.asarray(batch.column(2)[row].values).astype(np.int64)
-                whole = run_hashes(own, width)
-                edges = np.zeros(len(own) + 2, np.int64)
-                np.add.at(edges, np.maximum(at + seed_length(width) - width, 0), 1)
-                np.add.at(edges, at + 1, -1)
-                starts = np.flatnonzero(np.cumsum(edges)[:len(whole)])
-                parts.append((whole[starts], doc, starts))
-                places, hashes = seeds(own, width)
-                shared = np.isin(places, at)
-                for on in range(1, JOINED + 1):
-                    first = np.flatnonzero((shared[:-on] | shared[on:]) & (places[on:] - places[:-on] <= width))
-                    parts.append((mixed(hashes[first] * MIX + hashes[first + on]), doc, places[first]))
-            if parts:
-                yield batch_of(parts)
-
-    around = found.join(common, "hash", "left_semi").groupBy("doc").agg(F.collect_set("place").alias("places"))
-    return shingles.join(around, "doc").select("doc", "shingles", "places").mapInArrow(run, "hash bigint, doc bigint, place int")
-
-
-PLACE = ("doc", "place")
-
-
-def meetings(found: DataFrame, name: str) -> DataFrame:
-    """Places with the same hash, each with one or two of earlier documents.
-
-    The places lie in order of hash and document over all tasks, so a hash
-    that very many share spreads over several.  Each place meets the last one of
-    the document before it, and the first of all with that hash; ``many`` tells
-    where there may be documents between that it doesn't meet.
+PLACE = ("doc", "place", "before", "after")
+
+
+def meetings(found: DataFrame, width: int, name: str) -> DataFrame:
+    """Windows with the same hashes, each with one or two of earlier documents.
+
+    The windows lie in order of hash and document over all tasks, so hashes
+    that very many share spread over several.  Each window meets the last one of
+    the document before it, and the first of all with those hashes, if both
+    reach far enough to hold a passage of ``width``.
     """
-    def paired(rows: np.ndarray, others: np.ndarray, many: bool = False, edge: bool = False) -> pa.RecordBatch:
-        columns = [rows[0], *rows[1:], *others[1:], np.full(rows.shape[1], many), np.full(rows.shape[1], edge)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", *PLACE, *[f"other_{n}" for n in PLACE], "many", "edge"])
+    def paired(rows: np.ndarray, others: np.ndarray, edge: bool = False) -> pa.RecordBatch:
+        if not edge:
+            room = np.minimum(rows[3], others[3]) + np.minimum(rows[4], others[4]) >= SIMILARITY * width
+            rows, others = rows[:, room], others[:, room]
+        columns = [*rows, *others[1:], np.full(rows.shape[1], edge)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", *PLACE, *[f"other_{n}" for n in PLACE], "edge"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = np.zeros((3, 0), np.int64)
+        carried = np.zeros((1 + len(PLACE), 0), np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -145,18 +85,18 @@ def meetings(found: DataFrame, name: str) -> DataFrame:
             met = (at >= carried.shape[1]) & (before >= first)
             yield paired(rows[:, met], rows[:, before[met]])
             met &= rows[1, before] != rows[1, first]
-            yield paired(rows[:, met], rows[:, first[met]], many=True)
-            # What the next rows may meet: the first of this hash, the last of the document before, and the last.
+            yield paired(rows[:, met], rows[:, first[met]])
+            # What the next rows may meet: the first with these hashes, the last of the document before, and the last.
             carried = rows[:, sorted({int(first[-1]), max(int(first[-1]), int(before[-1])), len(at) - 1})]
         if carried.shape[1]:
             yield paired(carried[:, -1:], carried[:, -1:], edge=True)
 
-    schema = "hash bigint, " + ", ".join(f"{p}{n} bigint" for p in ("", "other_") for n in PLACE) + ", many boolean, edge boolean"
+    schema = "hash bigint, " + ", ".join(f"{p}{n} bigint" for p in ("", "other_") for n in PLACE) + ", edge boolean"
     met = materialize(found.repartitionByRange("hash", "doc", "place").sortWithinPartitions("hash", "doc", "place").mapInArrow(run, schema), name)
-    # Where one task ends and the next goes on with the same hash; these are two rows a task.
+    # Where one task ends and the next goes on with the same hashes; these are two rows a task.
     last = F.lag(F.struct(*PLACE)).over(Window.partitionBy("hash").orderBy("doc", "place"))
     across = (met.where("edge").select("hash", *PLACE).withColumn("other", last).where("other.doc < doc")
-              .select("hash", *PLACE, *[F.col(f"other.{n}").alias(f"other_{n}") for n in PLACE], F.lit(True).alias("many")))
+              .select("hash", *PLACE, *[F.col(f"other.{n}").alias(f"other_{n}") for n in PLACE]))
     return met.where("not edge").drop("edge").union(across)
 
 
@@ -250,8 +190,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc
     without key and texts that are too short have no passages, and neither has an empty table.
     """
     width = min_words - SHINGLE + 1
-    found = materialize(all_seeds(docs, key, text, min_words), "seeds")
-    met = meetings(found, "meetings")
+    met = meetings(materialize(all_windows(docs, key, text, min_words), "windows"), width, "meetings")
     wanted = sent_if_small(materialize(met.select("doc").union(met.select("other_doc")).distinct(), "wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,9 +213,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc
 
     source = docs.select(docs[key].cast("bigint").alias("doc"), docs[text].alias("text")).join(wanted, "doc", "left_semi")
     shingles = materialize(source.mapInArrow(cut, "doc bigint, shingles array<int>"), "shingles")
-    common = met.where("many").select("hash").distinct()
-    closer = meetings(passages_of_common_seeds(found, common, shingles, width), "closer-meetings")
-    places = materialize(regions(met.union(closer), width), "regions")
+    places = materialize(regions(met, width), "regions")
     part = lambda start, end: F.slice("shingles", F.greatest(F.col(start), F.lit(0)).cast("int") + 1, (F.col(end) - F.greatest(F.col(start), F.lit(0)) + 1).cast("int"))
     others = places.join(shingles.withColumnRenamed("doc", "other_doc"), "other_doc").withColumn("b", part("other_start", "other_end")).drop("shingles")
     both = others.join(shingles, "doc").withColumn("a", part("start", "end")).select("doc", "other_doc", "start", "other_start", "a", "b")
