@@ -33,7 +33,7 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def all_windows(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """The compact windows of every whole text that is long enough: where they lie, and how far they reach before and after that place."""
+    """The compact windows of every whole text that is long enough: where they lie, and whether they reach as far as a passage before and after."""
     width = min_words - SHINGLE + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +42,7 @@ def all_windows(docs: DataFrame, key: str, text: str, min_words: int) -> DataFra
             ends = np.cumsum([len(s) for s in shingles])
             hashes, places, starts, after = compact_windows(np.concatenate(shingles), np.r_[0, ends[:-1]], ends, width, PAIRS)
             row = np.searchsorted(ends, places, "right")
-            columns = [places - np.r_[0, ends][row], places - starts, after - places]
+            columns = [places - np.r_[0, ends][row], np.minimum(places - starts, width), np.minimum(after - places, width)]
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(row)),
                                               *[pa.array(c.astype(np.int32)) for c in columns]], ["hash", *PLACE])
 
