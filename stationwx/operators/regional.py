@@ -15,7 +15,7 @@ themselves never cross a join, and a station on two lists is not read twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwx.functions.calendar import in_years, with_calendar
@@ -198,6 +198,23 @@ def county_anomaly(temps: DataFrame, region_stations: DataFrame, years=(1950, 20
                       (F.col("mean_temp") - F.col("baseline_temp")).alias("anomaly"))
 
 
+def county_bulletin(temps: DataFrame, precip: DataFrame, region_stations: DataFrame, years=(1950, 2016), temp_normal=(1950, 1980),
+                    precip_normal=(1993, 2016)) -> DataFrame:
+    """Every county's month: mean temperature and precipitation, each with its difference from what is normal for that calendar month.
+
+    A month is given if either has data; precipitation starts with the years of its normal.
+    """
+    monthly = county_monthly_mean(temps, region_stations, *years).join(
+        county_monthly_precip(precip, region_stations, *precip_normal).drop("n_stations"), ["county", "year", "month"], "full")
+
+    def anomaly(value: str, normal: tuple[int, int]) -> Column:
+        in_normal = F.when(F.col("year").between(*normal), F.col(value))
+        return F.col(value) - F.avg(in_normal).over(Window.partitionBy("county", "month"))
+
+    return monthly.select("county", F.col("year").cast("int"), F.col("month").cast("int"), "mean_temp", anomaly("mean_temp", temp_normal).alias("temp_anomaly"),
+                          "mean_precip", anomaly("mean_precip", precip_normal).alias("precip_anomaly"))
+
+
 def county_trend(temps: DataFrame, region_stations: DataFrame, years=(1950, 2014), baseline=(1950, 1980)) -> DataFrame:
     """Degrees per decade by which each county warmed: the least-squares slope of its monthly anomalies.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwx.operators import climate, forecast, maintenance, neighbours, precipitation, quality, regional, summary, temperature
+from stationwx.operators import climate, forecast, gridded, maintenance, neighbours, precipitation, quality, regional, summary, temperature
 from stationwx.plans import exports, sql
 from stationwx.session import run_folder
 from stationwx.sources import lines
@@ -110,6 +110,12 @@ def station_monthly_mean_temperature_rounded(spark: SparkSession, folder: str) -
     return exports.station_monthly_means_rounded(_t(spark, folder).temperature, out)
 
 
+def gridded_monthly_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly temperature maps of 1960-2014: a value for every half-degree cell within 150 km of a station."""
+    t = _t(spark, folder)
+    return gridded.gridded_means(temperature.station_monthly_mean(t.temperature), t.stations)
+
+
 def top_station_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 warmest station-months of 1960-2014."""
     return temperature.top_station_monthly_means(_t(spark, folder).temperature)
@@ -508,6 +514,20 @@ def precipitation_delivery_revisions(spark: SparkSession, folder: str) -> DataFr
     return revisions
 
 
+def county_climate_bulletin(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every county's month beside its normals, after deliveries and corrections of both kinds are merged.
+
+    The merged readings, rejected lines and the bulletin lie in ``out``, a new
+    folder by default; given the same folder again, later deliveries are merged and the bulletin is replaced.
+    """
+    t = _t(spark, folder)
+    out = out or run_folder(spark, "county_bulletin")
+    merged = [maintenance.apply_deliveries(spark, t.delivery_lines, f"{out}/{kind}_readings", f"{out}/applied_{kind}_deliveries",
+                                           f"{out}/rejected_{kind}_lines", initial_readings=readings, kind=kind)
+              for kind, readings in (("temperature", t.temperature), ("precipitation", t.precipitation))]
+    return write_table(regional.county_bulletin(*merged, t.region_stations), f"{out}/bulletin", replace=True)
+
+
 def station_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered register lines merged into the station table."""
     t = _t(spark, folder)
