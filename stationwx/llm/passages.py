@@ -33,7 +33,10 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def all_windows(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """The compact windows of every whole text that is long enough: where they lie, and whether they reach as far as a passage before and after."""
+    """The compact windows of every whole text that is long enough.
+
+    ``spot`` tells where a window lies and how far it reaches before and after that place, up to ``width`` shingles.
+    """
     width = min_words - SHINGLE + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,15 +45,12 @@ def all_windows(docs: DataFrame, key: str, text: str, min_words: int) -> DataFra
             ends = np.cumsum([len(s) for s in shingles])
             hashes, places, starts, after = compact_windows(np.concatenate(shingles), np.r_[0, ends[:-1]], ends, width, PAIRS)
             row = np.searchsorted(ends, places, "right")
-            columns = [places - np.r_[0, ends][row], np.minimum(places - starts, width), np.minimum(after - places, width)]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(row)),
-                                              *[pa.array(c.astype(np.int32)) for c in columns]], ["hash", *PLACE])
+            # One number, beside the hash: what changes from row to row lies together, and the rest shrinks to almost nothing when shuffled.
+            spots = ((places - np.r_[0, ends][row]) * (width + 1) + np.minimum(places - starts, width)) * (width + 1) + np.minimum(after - places, width)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(spots), batch.column(0).take(pa.array(row))], ["hash", "spot", "doc"])
 
     return docs.select(docs[key].cast("bigint").alias("doc"), docs[text].alias("text")).where("doc is not null").mapInArrow(
-        run, "hash bigint, doc bigint, place int, before int, after int")
-
-
-PLACE = ("doc", "place", "before", "after")
+        run, "hash bigint, spot bigint, doc bigint")
 
 
 def meetings(found: DataFrame, width: int, name: str) -> DataFrame:
@@ -61,43 +61,48 @@ def meetings(found: DataFrame, width: int, name: str) -> DataFrame:
     the document before it, and the first of all with those hashes, if both
     reach far enough to hold a passage of ``width``.
     """
-    def paired(rows: np.ndarray, others: np.ndarray, edge: bool = False) -> pa.RecordBatch:
-        if not edge:
-            room = np.minimum(rows[3], others[3]) + np.minimum(rows[4], others[4]) >= SIMILARITY * width
-            rows, others = rows[:, room], others[:, room]
-        columns = [*rows, *others[1:], np.full(rows.shape[1], edge)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", *PLACE, *[f"other_{n}" for n in PLACE], "edge"])
+    base = width + 1
+
+    def paired(rows: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
+        spots, other_spots = rows[1], others[1]
+        room = np.minimum(spots // base % base, other_spots // base % base) + np.minimum(spots % base, other_spots % base) >= SIMILARITY * width
+        columns = [rows[2], spots // base ** 2, others[2], other_spots // base ** 2]
+        return pa.RecordBatch.from_arrays([*[pa.array(c[room]) for c in columns], pa.nulls(int(room.sum()), pa.int64())], names)
+
+    def edge(rows: np.ndarray) -> pa.RecordBatch:
+        nothing = pa.nulls(1, pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(rows[2]), pa.array(rows[1] // base ** 2), nothing, nothing, pa.array(rows[0])], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = np.zeros((1 + len(PLACE), 0), np.int64)
+        carried = np.zeros((3, 0), np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
             new = np.stack([np.asarray(c).astype(np.int64) for c in batch.columns])
             if not carried.shape[1]:
-                yield paired(new[:, :1], new[:, :1], edge=True)
+                yield edge(new[:, :1])
             rows = np.hstack([carried, new])
             at = np.arange(rows.shape[1])
             other_hash = np.r_[True, rows[0, 1:] != rows[0, :-1]]
-            other_doc = other_hash | np.r_[True, rows[1, 1:] != rows[1, :-1]]
+            other_doc = other_hash | np.r_[True, rows[2, 1:] != rows[2, :-1]]
             first = np.maximum.accumulate(np.where(other_hash, at, 0))
             before = np.maximum.accumulate(np.where(other_doc, at, 0)) - 1
             met = (at >= carried.shape[1]) & (before >= first)
             yield paired(rows[:, met], rows[:, before[met]])
-            met &= rows[1, before] != rows[1, first]
+            met &= rows[2, before] != rows[2, first]
             yield paired(rows[:, met], rows[:, first[met]])
             # What the next rows may meet: the first with these hashes, the last of the document before, and the last.
             carried = rows[:, sorted({int(first[-1]), max(int(first[-1]), int(before[-1])), len(at) - 1})]
         if carried.shape[1]:
-            yield paired(carried[:, -1:], carried[:, -1:], edge=True)
+            yield edge(carried[:, -1:])
 
-    schema = "hash bigint, " + ", ".join(f"{p}{n} bigint" for p in ("", "other_") for n in PLACE) + ", edge boolean"
-    met = materialize(found.repartitionByRange("hash", "doc", "place").sortWithinPartitions("hash", "doc", "place").mapInArrow(run, schema), name)
+    names = ["doc", "place", "other_doc", "other_place", "edge"]
+    order = ["hash", "doc", "spot"]
+    met = materialize(found.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, ", ".join(f"{n} bigint" for n in names)), name)
     # Where one task ends and the next goes on with the same hashes; these are two rows a task.
-    last = F.lag(F.struct(*PLACE)).over(Window.partitionBy("hash").orderBy("doc", "place"))
-    across = (met.where("edge").select("hash", *PLACE).withColumn("other", last).where("other.doc < doc")
-              .select("hash", *PLACE, *[F.col(f"other.{n}").alias(f"other_{n}") for n in PLACE]))
-    return met.where("not edge").drop("edge").union(across)
+    last = F.lag(F.struct("doc", "place")).over(Window.partitionBy("edge").orderBy("doc", "place"))
+    across = met.where("edge is not null").withColumn("other", last).where("other.doc < doc").select("doc", "place", "other.doc", "other.place")
+    return met.where("edge is null").drop("edge").union(across)
 
 
 def regions(met: DataFrame, width: int) -> DataFrame:
