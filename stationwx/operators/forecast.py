@@ -7,20 +7,17 @@ mean of the values.  The kernels are multiplied (the default) or added.
 
 How it runs on Spark, for any number of targets:
 
-* Readings are folded first to one row per (station, day, hour) holding the
-  sum and the count of values; repeats stay counted, and skewed stations
-  shrink to their number of days.
 * Product kernels: ``exp(-(g / w)^2)`` is exactly 0.0 in double precision
   from ``g = w * sqrt(746)`` on, so a reading older than that adds nothing.
-  Distinct target days are expanded into that many earlier days (a bounded
-  fan-out per target day) and equi-joined on the date.  The sums factorise:
-  first over days per (target day, station, hour), then over stations per
-  (target, hour of reading), and last over reading hours per forecast hour.
-  No reading is ever paired with a target.
+  Readings are dealt out evenly, meet the targets that they can matter to, found by month, and
+  are added up in the same task per (target, hour of reading), with a
+  column for each combination of widths.  Only those sums are shuffled, whose number does not
+  depend on the stations.  The hour kernel follows per forecast hour.
 * Additive kernels: every reading counts, but the sum splits into three
   one-kernel sums.  The station and reading-hour terms are as-of sums (a
   dense monthly running total per station or hour, plus the days of the
-  target's month), the day term uses the same bounded day expansion.
+  target's month), added up per target without a total for each station and
+  target.  The day term expands each target day into the days before it.
 """
 
 from __future__ import annotations
@@ -70,8 +67,9 @@ def station_distances(stations: DataFrame, lat: float = DEFAULT_LAT, lon: float
 
 
 def hourly_history(temps: DataFrame, stations: DataFrame, since=None, before=None) -> DataFrame:
-    """Readings folded to ``station, obs_date, obs_hour, v_sum, n`` at placeable stations.
+    """Readings with a value at placeable stations: ``station, obs_date, obs_hour, value``.
 
+    Few share an hour, so they aren't folded by it: that would hold a whole file split in memory to save little.
     ``since`` and ``before`` bound ``obs_date`` (inclusive, exclusive) with
     literal dates, so the Parquet scan skips row groups outside them.
     """
@@ -80,10 +78,8 @@ def hourly_history(temps: DataFrame, stations: DataFrame, since=None, before=Non
         rows = rows.where(F.col("obs_date") >= F.lit(since))
     if before is not None:
         rows = rows.where(F.col("obs_date") < F.lit(before))
-    folded = (rows.select("station", "obs_date", _hour(temps).alias("obs_hour"), "value")
-              .groupBy("station", "obs_date", "obs_hour")
-              .agg(F.sum("value").alias("v_sum"), F.count(F.lit(1)).alias("n")))
-    return folded.join(station_coordinates(stations).select("station"), "station", "left_semi")
+    placed = rows.join(station_coordinates(stations).select("station"), "station", "left_semi")
+    return placed.select("station", "obs_date", _hour(temps).alias("obs_hour"), "value")
 
 
 def _hour(temps: DataFrame) -> Column:
@@ -170,21 +166,20 @@ def forecast_grid(temps: DataFrame, stations: DataFrame, targets: DataFrame, hou
     tgt = _with_history(targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
                                        "target_date"), temps, stations, since, first)
     history = hourly_history(temps, stations, since, before)
-    days = _earlier_days(tgt.select("target_date").distinct(), max_gap)
-    by_day = (history.join(days, "obs_date")
-              .select("target_date", "station", "obs_hour", "v_sum", "n", "day_gap",
-                      F.explode(_doubles(width_days)).alias("width_days")))
-    k_day = gaussian(F.col("day_gap"), F.col("width_days"))
-    per_station = (by_day.groupBy("target_date", "station", "obs_hour", "width_days")
-                   .agg(F.sum(k_day * F.col("v_sum")).alias("a_v"), F.sum(k_day * F.col("n")).alias("a_n")))
-
-    placed = (per_station.join(coords, "station").join(tgt, "target_date")
-              .select("target_id", "obs_hour", "width_days", "a_v", "a_n",
-                      haversine_km("t_lat", "t_lon", "lat", "lon").alias("distance_km"),
-                      F.explode(_doubles(width_km)).alias("width_km")))
-    k_dist = gaussian(F.col("distance_km"), F.col("width_km"))
-    per_hour = (placed.groupBy("target_id", "obs_hour", "width_days", "width_km")
-                .agg(F.sum(k_dist * F.col("a_v")).alias("b_v"), F.sum(k_dist * F.col("a_n")).alias("b_n")))
+    months = F.sequence(F.trunc(F.date_sub("target_date", max_gap), "month"), F.trunc("target_date", "month"), F.expr("INTERVAL 1 MONTH"))
+    day_gap = F.datediff("target_date", "obs_date")
+    met = (history.repartition("station", "obs_date").join(coords, "station").withColumn("month_start", F.trunc("obs_date", "month"))
+           .join(tgt.withColumn("month_start", F.explode(months)), "month_start").where(day_gap.between(1, max_gap))
+           .withColumns({"day_gap": day_gap, "distance_km": haversine_km("t_lat", "t_lon", "lat", "lon")})
+           .withColumns({f"k_km_{i}": gaussian(F.col("distance_km"), w) for i, w in enumerate(width_km)}
+                        | {f"k_day_{j}": gaussian(F.col("day_gap"), w) for j, w in enumerate(width_days)}))
+    pairs = [(i, j) for i in range(len(width_km)) for j in range(len(width_days))]
+    weight = {(i, j): F.col(f"k_km_{i}") * F.col(f"k_day_{j}") for i, j in pairs}
+    sums = met.groupBy("target_id", "obs_hour").agg(*[
+        F.sum(x).alias(f"{name}_{i}_{j}") for (i, j), k in weight.items() for name, x in (("v", k * F.col("value")), ("n", k))])
+    per_hour = sums.select("target_id", "obs_hour", F.inline(F.array(*[
+        F.struct(F.lit(float(width_km[i])).alias("width_km"), F.lit(float(width_days[j])).alias("width_days"),
+                 F.col(f"v_{i}_{j}").alias("b_v"), F.col(f"n_{i}_{j}").alias("b_n")) for i, j in pairs])))
 
     spread = (per_hour.select("*", F.explode(_ints(hours)).alias("hour"))
               .select("*", F.explode(_doubles(width_s)).alias("width_s")))
@@ -218,13 +213,13 @@ def forecast_targets(temps: DataFrame, stations: DataFrame, targets: DataFrame,
 # --- additive kernels ---------------------------------------------------------------
 
 def _before_totals(daily: DataFrame, key, target_days: DataFrame) -> DataFrame:
-    """Totals of ``v_sum`` and ``n`` strictly before each target day, per key.
+    """Parts of the totals of ``v_sum`` and ``n`` strictly before each target day, per key.
 
     Everything is equi-joined: a dense monthly running total per key (from
     the key's first month to the last target month) is looked up by the
     target day's month, and the days of that month before the target day
-    are added from the daily rows.  Rows: keys x months, plus at most 31
-    daily rows per key and target day.
+    follow as they are.  At most 32 rows per key and target day add up to its total; they are
+    left for the caller to weigh and sum at once, so that none is shuffled.
     """
     keys = [key] if isinstance(key, str) else list(key)
     monthly = daily.groupBy(*keys, F.trunc("obs_date", "month").alias("month_start")).agg(
@@ -246,9 +241,7 @@ def _before_totals(daily: DataFrame, key, target_days: DataFrame) -> DataFrame:
                       F.col("month_start"), F.date_sub("target_date", 1))).alias("obs_date")))
     partial = (daily.join(month_days, "obs_date")
                .select(*keys, "target_date", F.col("v_sum").alias("v_before"), F.col("n").alias("n_before")))
-    return (whole_months.unionByName(partial)
-            .groupBy(*keys, "target_date")
-            .agg(F.sum("v_before").alias("v_before"), F.sum("n_before").alias("n_before")))
+    return whole_months.unionByName(partial)
 
 
 def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: DataFrame, hours=DEFAULT_HOURS,
@@ -259,7 +252,7 @@ def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: Da
     Every earlier reading keeps weight, so the sum is split into three terms
     that each need one kernel only (see the module notes).  The three daily
     series (per station, per reading hour, all stations) come from one
-    aggregation of the folded readings, tagged by series and written once;
+    aggregation of the readings, tagged by series and written once;
     the two as-of series share one running-total pass.
     """
     coords = station_coordinates(stations)
@@ -273,9 +266,9 @@ def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: Da
     # fold them once and write them to the shared work folder, so the
     # readings are scanned once and no branch recomputes the fold.
     daily = materialize(
-        history.select(series.alias("k"), "obs_date", "v_sum", "n")
+        history.select(series.alias("k"), "obs_date", "value")
         .groupBy(F.col("k.series").alias("series"), F.col("k.id").alias("id"), "obs_date")
-        .agg(F.sum("v_sum").alias("v_sum"), F.sum("n").alias("n")), "forecast_daily_series", ["series"])
+        .agg(F.sum("value").alias("v_sum"), F.count("*").alias("n")), "forecast_daily_series", ["series"])
     first_date = daily.agg(F.min("obs_date")).scalar()
     tgt = (targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), "target_date")
            .where(F.col("target_date") > first_date))

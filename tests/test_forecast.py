@@ -1,5 +1,7 @@
 """The factorised forecasts against brute force over every (reading, hour) pair."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +94,11 @@ def test_single_place_reads_the_readings_once(spark, data_dir, combine):
     plan = forecast.kernel_forecast(t.temperature, t.stations, combine=combine)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("temperature_readings.parquet") == 1
     assert "LessThan(obs_date,2013-07-24)" in plan
+
+
+@pytest.mark.parametrize("combine", ["product", "sum"])
+def test_no_sums_are_kept_for_each_station_and_target(spark, data_dir, combine):
+    t = WeatherTables(spark, f"{data_dir}/sf0.001")
+    plan = forecast.forecast_targets(t.temperature, t.stations, t.forecast_targets, combine=combine)._jdf.queryExecution().executedPlan().toString()
+    keys = [set(re.findall(r"(\w+)#", found)) for found in re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)]
+    assert keys and not any(k & {"station", "id"} and k & {"target_date", "obs_hour"} for k in keys)
