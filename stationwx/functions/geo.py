@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,5 +30,12 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     return F.lit(2 * radius_km) * F.asin(F.sqrt(a))
 
 
+def distances_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray, radius_km: float = EARTH_RADIUS_KM) -> np.ndarray:
+    """The same distance for arrays, inside a task."""
+    phi1, phi2, lmb1, lmb2 = map(np.radians, (lat1, lat2, lon1, lon2))
+    a = np.sin((phi2 - phi1) / 2) ** 2 + np.cos(phi1) * np.cos(phi2) * np.sin((lmb2 - lmb1) / 2) ** 2
+    return 2 * radius_km * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+
+
 def has_coordinates(lat: str = "lat", lon: str = "lon") -> Column:
     return F.col(lat).isNotNull() & F.col(lon).isNotNull()

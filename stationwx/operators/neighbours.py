@@ -6,26 +6,31 @@ sphere, cut into cubes as wide as the radius.  Two stations
 within the radius are no farther apart in a straight line, so they lie in the same cube
 or in two that touch.  The date line and the poles need no rule of their own.
 
-Means over neighbours gather one row per station and day by day.  The pairs
-grow with the number of stations, not with the readings, and are sent to the
-tasks only up to a checked size.
+Means over neighbours gather one row per station and day by day.  The pairs grow with
+the square of the number of stations, and so do not leave the tasks: each has
+whole days, and weighs a block of stations against another at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationwx.functions.geo import EARTH_RADIUS_KM, haversine_km
-from stationwx.functions.kernels import gaussian
+from stationwx.functions.geo import EARTH_RADIUS_KM, distances_km, haversine_km
 from stationwx.functions.numeric import exact, ratio
 from stationwx.operators.quality import station_coordinate_issues
 from stationwx.operators.temperature import daily_extremes
 from stationwx.sources.sinks import materialize
 
 RADIUS_KM = 150.0
-# Pairs that are sent to every task: three numbers each, some 50 MB in all.
-BROADCAST_PAIRS = 2_000_000
+# What a task holds at once: rows of whole days, values of a table of stations by days, and stations weighed against as many others.
+ROWS_AT_ONCE, VALUES_AT_ONCE, STATIONS_AT_ONCE = 1_000_000, 4_000_000, 1024
+# Rows for each station and month that are sent to every task: some 100 MB in all.
+BROADCAST_ROWS = 2_000_000
 # A station's regression on its neighbours needs this many days with both.
 MIN_FITTED_DAYS = 30
 # Yearly differences needed to look for a break, and the spread under which they count as equal.
@@ -67,24 +72,82 @@ def neighbour_pairs(stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFr
     return pairs.select("station", F.col("other_station").alias("neighbour"), "distance_km")
 
 
-def neighbour_means(daily: DataFrame, pairs: DataFrame, value: str, width_km: float = RADIUS_KM) -> DataFrame:
-    """For each station and day on which neighbours have a value: how many do, and their mean, weighted by distance.
+def means_around(lat: np.ndarray, lon: np.ndarray, values: np.ndarray, radius_km: float, width_km: float) -> tuple[np.ndarray, np.ndarray]:
+    """For stations (rows) and days (columns): how many others within the radius have a value, and their weighted mean.
 
-    ``daily`` has one row per station and day.  It's dealt out by day, so each
-    task has whole days and adds up there; the rows per neighbour never leave it.
-    Returns ``station, obs_date, n_neighbours, neighbour_mean``.
+    ``values`` is NaN where a station has none.  ``lat`` ascends: stations within the
+    radius are no farther apart in latitude, so the others are not looked at.
+    """
+    n_days, reach = values.shape[1], np.degrees(radius_km / EARTH_RADIUS_KM) * 1.001
+    present = ~np.isnan(values)
+    both = np.hstack([np.where(present, values, 0.0), present])
+    counts, sums = np.zeros(values.shape), np.zeros(both.shape)
+    for start in range(0, len(lat), STATIONS_AT_ONCE):
+        own = slice(start, min(start + STATIONS_AT_ONCE, len(lat)))
+        first, last = np.searchsorted(lat, [lat[own][0] - reach, lat[own][-1] + reach])
+        for other_start in range(first, last, STATIONS_AT_ONCE):
+            others = slice(other_start, min(other_start + STATIONS_AT_ONCE, last))
+            distance = distances_km(lat[own, None], lon[own, None], lat[None, others], lon[None, others])
+            near = (distance <= radius_km) & (np.arange(own.start, own.stop)[:, None] != np.arange(others.start, others.stop))
+            counts[own] += near.astype(float) @ both[others, n_days:]
+            sums[own] += np.where(near, np.exp(-(distance / width_km) ** 2), 0.0) @ both[others]
+    return counts, np.divide(sums[:, :n_days], sums[:, n_days:], out=np.full(values.shape, np.nan), where=counts > 0)
+
+
+def neighbour_means(daily: DataFrame, value: str, radius_km: float = RADIUS_KM, width_km: float | None = None) -> DataFrame:
+    """``daily`` with the number of neighbours that have a value on that day, and their mean, weighted by distance.
+
+    ``daily`` has at most one row per station and day, with the station's ``lat`` and
+    ``lon``; where ``value`` is null, the row only asks for its neighbours.  It's dealt out by day, so each
+    task has whole days.  Adds ``n_neighbours`` and ``neighbour_mean`` (null without neighbours), and drops the place.
     """
-    pairs = materialize(pairs.withColumn("weight", gaussian(F.col("distance_km"), width_km)).drop("distance_km"), "neighbour-pairs")
-    if pairs.count() <= BROADCAST_PAIRS:
-        pairs = F.broadcast(pairs)
-    values = daily.select(F.col("station").alias("neighbour"), "obs_date", F.col(value).alias("v")).repartition("obs_date")
-    return values.join(pairs, "neighbour").groupBy("station", "obs_date").agg(
-        F.count("*").alias("n_neighbours"), (F.sum(F.col("weight") * F.col("v")) / F.sum("weight")).alias("neighbour_mean"))
+    kept = [c for c in daily.columns if c not in ("lat", "lon")]
+
+    def weigh(days: pa.Table) -> pa.Table:
+        column = lambda name: days.column(name).to_numpy()
+        _, firsts, station = np.unique(column("station"), return_index=True, return_inverse=True)
+        lat, lon = column("lat")[firsts], column("lon")[firsts]
+        order = np.argsort(lat, kind="stable")
+        station = np.argsort(order)[station]
+        dates, day = np.unique(column("obs_date"), return_inverse=True)
+        values = column(value).astype(float)
+        counts, means = np.zeros(len(day)), np.zeros(len(day))
+        # The rows lie in order of the day.
+        step = max(1, VALUES_AT_ONCE // len(order))
+        for first in range(0, len(dates), step):
+            rows = slice(*np.searchsorted(day, [first, first + step]))
+            table = np.full((len(order), min(step, len(dates) - first)), np.nan)
+            at = station[rows], day[rows] - first
+            table[at] = values[rows]
+            found = means_around(lat[order], lon[order], table, radius_km, width_km or radius_km)
+            counts[rows], means[rows] = (side[at] for side in found)
+        return days.select(kept).append_column("n_neighbours", pa.array(counts.astype(np.int64))).append_column(
+            "neighbour_mean", pa.array(means, from_pandas=True))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= ROWS_AT_ONCE:
+                rows = pa.Table.from_batches(held)
+                dates = rows.column("obs_date").to_numpy()
+                # The last day may go on in the next batch.
+                whole = int(np.searchsorted(dates, dates[-1]))
+                if whole:
+                    yield from weigh(rows.slice(0, whole)).to_batches()
+                    held = rows.slice(whole).to_batches()
+                    size -= whole
+        if size:
+            yield from weigh(pa.Table.from_batches(held)).to_batches()
+
+    schema = daily.select(kept).schema.add("n_neighbours", "long").add("neighbour_mean", "double")
+    return daily.repartition("obs_date").sortWithinPartitions("obs_date").mapInArrow(run, schema)
 
 
 def placed_daily_midranges(temps: DataFrame, stations: DataFrame) -> DataFrame:
-    """Daily extremes and midranges of the stations that can be placed."""
-    return daily_extremes(temps).join(placeable_stations(stations).select("station"), "station", "left_semi")
+    """Daily extremes and midranges of the stations that can be placed, with their ``lat`` and ``lon``."""
+    return daily_extremes(temps).join(placeable_stations(stations), "station")
 
 
 def neighbour_check(temps: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
@@ -92,10 +155,8 @@ def neighbour_check(temps: DataFrame, stations: DataFrame, radius_km: float = RA
 
     A day on which no neighbour has data is left out.
     """
-    daily = materialize(placed_daily_midranges(temps, stations).select("station", "obs_date", "midrange"), "daily-midranges")
-    around = neighbour_means(daily, neighbour_pairs(stations, radius_km), "midrange", radius_km)
-    return daily.join(around, ["station", "obs_date"]).select(
-        "station", "obs_date", "midrange", "n_neighbours", F.col("neighbour_mean").alias("neighbour_temp"))
+    daily = placed_daily_midranges(temps, stations).select("station", "obs_date", "midrange", "lat", "lon")
+    return neighbour_means(daily, "midrange", radius_km).where("n_neighbours > 0").withColumnRenamed("neighbour_mean", "neighbour_temp")
 
 
 def daily_anomalies(temps: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,24 +166,38 @@ def daily_anomalies(temps: DataFrame, stations: DataFrame) -> tuple[DataFrame, D
     """
     daily = placed_daily_midranges(temps, stations).withColumn("month", F.month("obs_date"))
     written = materialize(daily, "daily-midranges")
-    normals = written.groupBy("station", "month").agg(
-        ratio(F.sum(exact("min_temp") + exact("max_temp")), F.count("*") * 2).alias("normal"))
-    anomalies = written.join(normals, ["station", "month"]).select(
-        "station", "obs_date", "midrange", (F.col("midrange") - F.col("normal")).alias("anomaly"))
-    return materialize(anomalies, "daily-anomalies"), normals
+    normals = materialize(written.groupBy("station", "month").agg(
+        ratio(F.sum(exact("min_temp") + exact("max_temp")), F.count("*") * 2).alias("normal")), "monthly-normals")
+    anomalies = written.join(sent_if_small(normals), ["station", "month"]).select(
+        "station", "obs_date", "lat", "lon", "midrange", (F.col("midrange") - F.col("normal")).alias("anomaly"))
+    return anomalies, normals
+
 
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """A written table, sent to all tasks if it has few enough rows, so that what it is joined with stays where it is."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
-def fitted_slopes(anomalies: DataFrame, around: DataFrame) -> DataFrame:
+
+def fitted_slopes(beside: DataFrame) -> DataFrame:
     """How far each station's anomaly follows that of its neighbours: the least-squares line through zero.
 
     0 where too few days have both, or the neighbours never deviate.
     """
     a, b = F.col("anomaly"), F.col("neighbour_mean")
     enough = (F.count("*") >= MIN_FITTED_DAYS) & (F.sum(b * b) > 0)
-    return anomalies.join(around, ["station", "obs_date"]).groupBy("station").agg(
+    return beside.where(a.isNotNull() & b.isNotNull()).groupBy("station").agg(
         F.when(enough, ratio(F.sum(a * b), F.sum(b * b))).otherwise(0.0).alias("slope"))
 
 
+def unbroken_days(daily: DataFrame) -> DataFrame:
+    """``daily`` with a row for each missing day between a station's first and last; its ``midrange`` and ``anomaly`` are null."""
+    following = F.lead("obs_date").over(Window.partitionBy("station").orderBy("obs_date"))
+    days = F.sequence("obs_date", F.coalesce(F.date_sub("following", 1), F.col("obs_date")))
+    observed = F.col("day") == F.col("obs_date")
+    return daily.withColumn("following", following).select("*", F.explode(days).alias("day")).select(
+        "station", F.col("day").alias("obs_date"), "lat", "lon", *[F.when(observed, F.col(c)).alias(c) for c in ("midrange", "anomaly")])
+
+
 def gap_filled_daily(temps: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """An unbroken daily series for each station, from its first day with data to its last.
 
@@ -131,12 +206,9 @@ def gap_filled_daily(temps: DataFrame, stations: DataFrame, radius_km: float = R
     have no data either, or ``none`` in a calendar month that the station never observed.
     """
     anomalies, normals = daily_anomalies(temps, stations)
-    around = materialize(neighbour_means(anomalies, neighbour_pairs(stations, radius_km), "anomaly", radius_km), "neighbour-anomalies")
-    days = anomalies.groupBy("station").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last")).select(
-        "station", F.explode(F.sequence("first", "last")).alias("obs_date"))
-    every = (days.join(anomalies, ["station", "obs_date"], "left").join(around, ["station", "obs_date"], "left")
-             .withColumn("month", F.month("obs_date"))
-             .join(normals, ["station", "month"], "left").join(fitted_slopes(anomalies, around), "station", "left"))
+    beside = materialize(neighbour_means(unbroken_days(anomalies), "anomaly", radius_km), "neighbour-anomalies")
+    expected = materialize(normals.join(fitted_slopes(beside), "station", "left"), "expected-anomalies")
+    every = beside.withColumn("month", F.month("obs_date")).join(sent_if_small(expected), ["station", "month"], "left")
     estimate = F.col("normal") + F.coalesce("slope", F.lit(0.0)) * F.coalesce("neighbour_mean", F.lit(0.0))
     source = (F.when(F.col("midrange").isNotNull(), "observed").when(F.col("normal").isNull(), "none")
               .when(F.col("neighbour_mean").isNotNull(), "neighbours").otherwise("normal"))
@@ -151,8 +223,8 @@ def record_breaks(temps: DataFrame, stations: DataFrame, radius_km: float = RADI
     mean.  A station has one row a year here, so its windows are bounded by the calendar.
     """
     anomalies, _ = daily_anomalies(temps, stations)
-    around = neighbour_means(anomalies, neighbour_pairs(stations, radius_km), "anomaly", radius_km)
-    yearly = anomalies.join(around, ["station", "obs_date"]).groupBy("station", F.year("obs_date").alias("year")).agg(
+    beside = neighbour_means(anomalies.drop("midrange"), "anomaly", radius_km).where("n_neighbours > 0")
+    yearly = beside.groupBy("station", F.year("obs_date").alias("year")).agg(
         F.avg(F.col("anomaly") - F.col("neighbour_mean")).alias("v"))
     return most_likely_breaks(yearly)
 

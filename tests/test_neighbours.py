@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,34 @@ def test_stations_without_a_place_have_no_neighbours(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 5.5), (2, 1, 2.0)]
 
 
+def test_means_weighed_in_blocks_equal_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "STATIONS_AT_ONCE", 7)
+    rnd = random.Random(6)
+    places = sorted((rnd.uniform(56, 60), rnd.uniform(12, 17)) for _ in range(40))
+    places[5] = places[4]
+    values = np.array([[rnd.choice([math.nan, rnd.uniform(-20, 20)]) for _ in range(9)] for _ in places])
+
+    def expected(i, day):
+        near = [(distance(places[i], place), values[j, day]) for j, place in enumerate(places) if j != i and not math.isnan(values[j, day])]
+        weights = [(math.exp(-(d / 150) ** 2), v) for d, v in near if d <= 150]
+        return len(weights), sum(w * v for w, v in weights) / sum(w for w, _ in weights) if weights else math.nan
+
+    counts, means = neighbours.means_around(*map(np.array, zip(*places)), values, 150.0, 150.0)
+    wanted = np.array([[expected(i, day) for day in range(9)] for i in range(40)])
+    assert (counts == wanted[:, :, 0]).all() and np.allclose(means, wanted[:, :, 1], rtol=1e-12, equal_nan=True)
+
+    # The same from a table, of which a task holds few rows at once.
+    monkeypatch.setattr(neighbours, "ROWS_AT_ONCE", 5)
+    monkeypatch.setattr(neighbours, "VALUES_AT_ONCE", 100)
+    rows = [(i, dt.date(2001, 1, 1 + day), *places[i], None if math.isnan(values[i, day]) else float(values[i, day])) for i in range(40) for day in range(9)]
+    table = spark.createDataFrame(rows, "station long, obs_date date, lat double, lon double, v double")
+    found = neighbours.neighbour_means(table, "v").collect()
+    assert len(found) == len(rows)
+    for r in found:
+        n, mean = wanted[r.station, r.obs_date.day - 1]
+        assert r.n_neighbours == n and (r.neighbour_mean is None if n == 0 else math.isclose(r.neighbour_mean, mean, rel_tol=1e-9, abs_tol=1e-12))
+
+
 def daily(spark, value_of, ids, first=dt.date(1980, 1, 1), n_days=15 * 365, missing=lambda station, day: False):
     rows = [(s, first + dt.timedelta(d), "06:00:00", round(value_of(s, d), 1), "G", LOADED)
             for s in ids for d in range(n_days) if not missing(s, first + dt.timedelta(d))]
