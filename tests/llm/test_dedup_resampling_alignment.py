@@ -113,6 +113,13 @@ def test_alignment_equals_comparing_all_tokens(docs, monkeypatch, run_links):
     assert whole.count() == docs.count()
 
 
+def test_a_file_holds_few_runs(docs, monkeypatch):
+    monkeypatch.setattr(alignment, "RUN_LINKS", 1)
+    many = docs.crossJoin(docs.sparkSession.range(8)).coalesce(1)
+    runs = alignment.alignment_runs(many, vocabulary(), vocabulary("piece_bpe_32k.model"))
+    assert runs.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= alignment.RUNS_PER_FILE < runs.count()
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     assert exact_duplicates.exact_duplicates(none).count() == 0
