@@ -94,6 +94,25 @@ def means_around(lat: np.ndarray, lon: np.ndarray, values: np.ndarray, radius_km
     return counts, np.divide(sums[:, :n_days], sums[:, n_days:], out=np.full(values.shape, np.nan), where=counts > 0)
 
 
+def whole_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in order of ``obs_date``, many at once, without parting those of a day."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= ROWS_AT_ONCE:
+            rows = pa.Table.from_batches(held)
+            dates = rows.column("obs_date").to_numpy()
+            # The last day may go on in the next batch.
+            whole = int(np.searchsorted(dates, dates[-1]))
+            if whole:
+                yield rows.slice(0, whole)
+                held = rows.slice(whole).to_batches()
+                size -= whole
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def neighbour_means(daily: DataFrame, value: str, radius_km: float = RADIUS_KM, width_km: float | None = None) -> DataFrame:
     """``daily`` with the number of neighbours that have a value on that day, and their mean, weighted by distance.
 
@@ -125,21 +144,8 @@ def neighbour_means(daily: DataFrame, value: str, radius_km: float = RADIUS_KM,
             "neighbour_mean", pa.array(means, from_pandas=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.num_rows
-            if size >= ROWS_AT_ONCE:
-                rows = pa.Table.from_batches(held)
-                dates = rows.column("obs_date").to_numpy()
-                # The last day may go on in the next batch.
-                whole = int(np.searchsorted(dates, dates[-1]))
-                if whole:
-                    yield from weigh(rows.slice(0, whole)).to_batches()
-                    held = rows.slice(whole).to_batches()
-                    size -= whole
-        if size:
-            yield from weigh(pa.Table.from_batches(held)).to_batches()
+        for days in whole_days(batches):
+            yield from weigh(days).to_batches()
 
     schema = daily.select(kept).schema.add("n_neighbours", "long").add("neighbour_mean", "double")
     return daily.repartition("obs_date").sortWithinPartitions("obs_date").mapInArrow(run, schema)
@@ -159,18 +165,77 @@ def neighbour_check(temps: DataFrame, stations: DataFrame, radius_km: float = RA
     return neighbour_means(daily, "midrange", radius_km).where("n_neighbours > 0").withColumnRenamed("neighbour_mean", "neighbour_temp")
 
 
-def daily_anomalies(temps: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Daily midranges with their ``anomaly`` against the station's normal for the calendar month, and those normals.
+def daily_midranges(temps: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Daily midranges of the stations that can be placed, and each station's ``normal`` for every calendar month that it observed.
 
-    The normal is the mean over all days of that month in all years.
+    The normal is the mean over all days of that month in all years.  Its rows also
+    have the place, and the ``first`` and ``last`` day of the month's data.
     """
-    daily = placed_daily_midranges(temps, stations).withColumn("month", F.month("obs_date"))
-    written = materialize(daily, "daily-midranges")
-    normals = materialize(written.groupBy("station", "month").agg(
-        ratio(F.sum(exact("min_temp") + exact("max_temp")), F.count("*") * 2).alias("normal")), "monthly-normals")
-    anomalies = written.join(sent_if_small(normals), ["station", "month"]).select(
-        "station", "obs_date", "lat", "lon", "midrange", (F.col("midrange") - F.col("normal")).alias("anomaly"))
-    return anomalies, normals
+    places = placeable_stations(stations)
+    daily = materialize(daily_extremes(temps).join(places.select("station").distinct(), "station").select("station", "obs_date", "midrange"), "daily-midranges")
+    # Twice the midrange is the sum of two readings, which is exact.
+    monthly = daily.groupBy("station", F.month("obs_date").alias("month")).agg(
+        ratio(F.sum(exact(F.col("midrange") * 2)), F.count("*") * 2).alias("normal"), F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+    return daily, materialize(monthly.join(places.dropDuplicates(["station"]), "station"), "monthly-normals")
+
+
+class Network:
+    """All stations with data in order of latitude, with their normals: a few numbers each, which every task looks up."""
+
+    def __init__(self, normals: pa.Table) -> None:
+        column = lambda name: normals.column(name).to_numpy()
+        self.station, rows, which = np.unique(column("station"), return_index=True, return_inverse=True)
+        self.lat, self.lon = column("lat")[rows], column("lon")[rows]
+        self.normal = np.full((len(rows), 12), np.nan)
+        self.normal[which, column("month") - 1] = column("normal")
+        self.first, self.last = np.full(len(rows), np.datetime64("9999-12-31")), np.full(len(rows), np.datetime64("0001-01-01"))
+        np.minimum.at(self.first, which, column("first"))
+        np.maximum.at(self.last, which, column("last"))
+        self.by_lat = np.argsort(self.lat, kind="stable")
+
+    def beside_neighbours(self, station: np.ndarray, day: np.ndarray, midrange: np.ndarray, dates: np.ndarray, radius_km: float, unbroken: bool) -> pa.RecordBatch:
+        """The anomalies of some days, given by their place in ``dates``, with the mean of the neighbours' on that day."""
+        values = np.full((len(self.station), len(dates)), np.nan)
+        values[np.searchsorted(self.station, station), day] = midrange
+        values, order = values[self.by_lat], self.by_lat
+        anomalies = values - self.normal[order][:, dates.astype("datetime64[M]").astype(int) % 12]
+        _, means = means_around(self.lat[order], self.lon[order], anomalies, radius_km, radius_km)
+        wanted = (self.first[order, None] <= dates) & (dates <= self.last[order, None]) if unbroken else ~np.isnan(anomalies + means)
+        at_day, at = np.nonzero(wanted.T)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.station[order[at]]), pa.array(dates[at_day]), *[pa.array(x[at, at_day], from_pandas=True) for x in (values, anomalies, means)]],
+            ["station", "obs_date", "midrange", "anomaly", "neighbour_mean"])
+
+
+def neighbour_anomalies(daily: DataFrame, normals: DataFrame, radius_km: float = RADIUS_KM, unbroken: bool = False) -> DataFrame:
+    """Daily midranges with their ``anomaly`` against the normal, and ``neighbour_mean``, that of the neighbours on the same day.
+
+    Days on which a station or all its neighbours have no data are left out; or, if
+    ``unbroken``, each station has all days from its first to its last, with nulls.
+    Only the midranges are dealt out, by ranges of days: places, normals
+    and missing days are added in the tasks, whose sums by year or station then are few.
+    """
+    network = daily.sparkSession.sparkContext.broadcast(Network(normals.toArrow()))
+    if unbroken:
+        # Days without any data at all have a row as well.
+        every = normals.agg(F.explode(F.sequence(F.min("first"), F.max("last"))).alias("obs_date"))
+        daily = daily.union(every.select(F.lit(None).cast("long"), "obs_date", F.lit(None).cast("double")))
+
+    def weigh(days: pa.Table) -> Iterator[pa.RecordBatch]:
+        dates, day = np.unique(days.column("obs_date").to_numpy(), return_inverse=True)
+        known = days.column("station").is_valid().to_numpy()
+        station, midrange = (days.column(c).fill_null(0).to_numpy() for c in ("station", "midrange"))
+        # The rows lie in order of the day.
+        step = max(1, VALUES_AT_ONCE // len(network.value.station))
+        for first in range(0, len(dates), step):
+            rows = slice(*np.searchsorted(day, [first, first + step]))
+            held = known[rows]
+            yield network.value.beside_neighbours(
+                station[rows][held], day[rows][held] - first, midrange[rows][held], dates[first:first + step], radius_km, unbroken)
+
+    return daily.repartitionByRange("obs_date").sortWithinPartitions("obs_date").mapInArrow(
+        lambda batches: (found for days in whole_days(batches) for found in weigh(days)),
+        "station long, obs_date date, midrange double, anomaly double, neighbour_mean double")
 
 
 def sent_if_small(table: DataFrame) -> DataFrame:
@@ -189,15 +254,6 @@ def fitted_slopes(beside: DataFrame) -> DataFrame:
         F.when(enough, ratio(F.sum(a * b), F.sum(b * b))).otherwise(0.0).alias("slope"))
 
 
-def unbroken_days(daily: DataFrame) -> DataFrame:
-    """``daily`` with a row for each missing day between a station's first and last; its ``midrange`` and ``anomaly`` are null."""
-    following = F.lead("obs_date").over(Window.partitionBy("station").orderBy("obs_date"))
-    days = F.sequence("obs_date", F.coalesce(F.date_sub("following", 1), F.col("obs_date")))
-    observed = F.col("day") == F.col("obs_date")
-    return daily.withColumn("following", following).select("*", F.explode(days).alias("day")).select(
-        "station", F.col("day").alias("obs_date"), "lat", "lon", *[F.when(observed, F.col(c)).alias(c) for c in ("midrange", "anomaly")])
-
-
 def gap_filled_daily(temps: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """An unbroken daily series for each station, from its first day with data to its last.
 
@@ -205,10 +261,11 @@ def gap_filled_daily(temps: DataFrame, stations: DataFrame, radius_km: float = R
     normal and what the neighbours' anomaly suggests), ``normal`` where they
     have no data either, or ``none`` in a calendar month that the station never observed.
     """
-    anomalies, normals = daily_anomalies(temps, stations)
-    beside = materialize(neighbour_means(unbroken_days(anomalies), "anomaly", radius_km), "neighbour-anomalies")
-    expected = materialize(normals.join(fitted_slopes(beside), "station", "left"), "expected-anomalies")
-    every = beside.withColumn("month", F.month("obs_date")).join(sent_if_small(expected), ["station", "month"], "left")
+    daily, normals = daily_midranges(temps, stations)
+    beside = materialize(neighbour_anomalies(daily, normals, radius_km, unbroken=True).drop("anomaly"), "neighbour-anomalies")
+    every = beside.withColumn("month", F.month("obs_date")).join(sent_if_small(normals.select("station", "month", "normal")), ["station", "month"], "left")
+    slopes = materialize(fitted_slopes(every.withColumn("anomaly", F.col("midrange") - F.col("normal"))), "slopes")
+    every = every.join(sent_if_small(slopes), "station", "left")
     estimate = F.col("normal") + F.coalesce("slope", F.lit(0.0)) * F.coalesce("neighbour_mean", F.lit(0.0))
     source = (F.when(F.col("midrange").isNotNull(), "observed").when(F.col("normal").isNull(), "none")
               .when(F.col("neighbour_mean").isNotNull(), "neighbours").otherwise("normal"))
@@ -222,8 +279,7 @@ def record_breaks(temps: DataFrame, stations: DataFrame, radius_km: float = RADI
     cut them in two, the statistic is largest where both parts stay farthest from the common
     mean.  A station has one row a year here, so its windows are bounded by the calendar.
     """
-    anomalies, _ = daily_anomalies(temps, stations)
-    beside = neighbour_means(anomalies.drop("midrange"), "anomaly", radius_km).where("n_neighbours > 0")
+    beside = neighbour_anomalies(*daily_midranges(temps, stations), radius_km)
     yearly = beside.groupBy("station", F.year("obs_date").alias("year")).agg(
         F.avg(F.col("anomaly") - F.col("neighbour_mean")).alias("v"))
     return most_likely_breaks(yearly)

@@ -116,3 +116,16 @@ def test_hidden_days_are_estimated_better_than_by_the_monthly_mean(spark):
     means = filled[filled.source == "observed"].groupby(lambda day: day.month).temp.mean()
     assert error < 0.4 * sum(abs(means[days[d].month] - values[1, d]) for d in gaps)
     assert neighbours.gap_filled_daily(temps.where(F.lit(False)), stations(spark, NEAR)).count() == 0
+
+
+def test_missing_days_are_added_after_the_days_are_dealt_out(spark):
+    rows = "1;2001-01-01;06:00:00;2.0\n1;2001-01-04;06:00:00;4.0\n2;2001-01-01;06:00:00;1.0\n2;2001-01-02;06:00:00;2.0\n2;2001-01-04;06:00:00;6.0"
+    daily, normals = neighbours.daily_midranges(readings(spark, rows), stations(spark, NEAR))
+    found = neighbours.neighbour_anomalies(daily, normals, unbroken=True)
+    rounded = found.select("station", F.day("obs_date"), "midrange", F.round("anomaly", 9), F.round("neighbour_mean", 9))
+    # Nobody has data on the third.
+    assert sorted(map(tuple, rounded.collect())) == [
+        (1, 1, 2.0, -1.0, -2.0), (1, 2, None, None, -1.0), (1, 3, None, None, None), (1, 4, 4.0, 1.0, 3.0),
+        (2, 1, 1.0, -2.0, -1.0), (2, 2, 2.0, -1.0, None), (2, 3, None, None, None), (2, 4, 6.0, 3.0, 1.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(obs_date" in plan and "hashpartitioning(station" not in plan
