@@ -9,8 +9,8 @@ How it runs on Spark, for any number of targets:
 
 * Product kernels: ``exp(-(g / w)^2)`` is exactly 0.0 in double precision
   from ``g = w * sqrt(746)`` on, so a reading older than that adds nothing.
-  Readings are dealt out evenly, meet the targets that they can matter to, found by month, and
-  are added up in the same task per (target, hour of reading), with a
+  Readings in the months before a target are dealt out by month and hour, meet the targets
+  that they can matter to, and are added up in the same task per (target, hour of reading), with a
   column for each combination of widths.  Only those sums are shuffled, whose number does not
   depend on the stations.  The hour kernel follows per forecast hour.
 * Additive kernels: every reading counts, but the sum splits into three
@@ -168,8 +168,11 @@ def forecast_grid(temps: DataFrame, stations: DataFrame, targets: DataFrame, hou
     history = hourly_history(temps, stations, since, before)
     months = F.sequence(F.trunc(F.date_sub("target_date", max_gap), "month"), F.trunc("target_date", "month"), F.expr("INTERVAL 1 MONTH"))
     day_gap = F.datediff("target_date", "obs_date")
-    met = (history.repartition("station", "obs_date").join(coords, "station").withColumn("month_start", F.trunc("obs_date", "month"))
-           .join(tgt.withColumn("month_start", F.explode(months)), "month_start").where(day_gap.between(1, max_gap))
+    tgt_months = tgt.withColumn("month_start", F.explode(months))
+    near = history.withColumn("month_start", F.trunc("obs_date", "month")).join(tgt_months.select("month_start").distinct(), "month_start", "left_semi")
+    # A target meets few pairs of month and hour, so it has few partial sums, whatever the number of tasks.
+    met = (near.repartition("month_start", "obs_hour").join(coords, "station")
+           .join(tgt_months, "month_start").where(day_gap.between(1, max_gap))
            .withColumns({"day_gap": day_gap, "distance_km": haversine_km("t_lat", "t_lon", "lat", "lon")})
            .withColumns({f"k_km_{i}": gaussian(F.col("distance_km"), w) for i, w in enumerate(width_km)}
                         | {f"k_day_{j}": gaussian(F.col("day_gap"), w) for j, w in enumerate(width_days)}))
@@ -177,6 +180,8 @@ def forecast_grid(temps: DataFrame, stations: DataFrame, targets: DataFrame, hou
     weight = {(i, j): F.col(f"k_km_{i}") * F.col(f"k_day_{j}") for i, j in pairs}
     sums = met.groupBy("target_id", "obs_hour").agg(*[
         F.sum(x).alias(f"{name}_{i}_{j}") for (i, j), k in weight.items() for name, x in (("v", k * F.col("value")), ("n", k))])
+    # All hours of a target lie together before they are spread over the forecast hours and added up.
+    sums = sums.repartition("target_id")
     per_hour = sums.select("target_id", "obs_hour", F.inline(F.array(*[
         F.struct(F.lit(float(width_km[i])).alias("width_km"), F.lit(float(width_days[j])).alias("width_days"),
                  F.col(f"v_{i}_{j}").alias("b_v"), F.col(f"n_{i}_{j}").alias("b_n")) for i, j in pairs])))

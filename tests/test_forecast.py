@@ -102,3 +102,11 @@ def test_no_sums_are_kept_for_each_station_and_target(spark, data_dir, combine):
     plan = forecast.forecast_targets(t.temperature, t.stations, t.forecast_targets, combine=combine)._jdf.queryExecution().executedPlan().toString()
     keys = [set(re.findall(r"(\w+)#", found)) for found in re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)]
     assert keys and not any(k & {"station", "id"} and k & {"target_date", "obs_hour"} for k in keys)
+
+
+def test_only_readings_that_matter_are_dealt_out(spark, data_dir):
+    t = WeatherTables(spark, f"{data_dir}/sf0.001")
+    plan = forecast.forecast_targets(t.temperature, t.stations, t.forecast_targets)._jdf.queryExecution().executedPlan().toString()
+    # By month and hour, of which a target meets few.
+    assert re.search(r"hashpartitioning\(month_start#\d+, obs_hour#\d+", plan) and not re.search(r"hashpartitioning\(station#\d+L?, obs_date", plan)
+    assert "LeftSemi" in plan[plan.index("hashpartitioning(month_start"):]
