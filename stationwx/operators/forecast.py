@@ -255,7 +255,7 @@ def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: Da
     """Additive-kernel forecasts: weight = k(distance) + k(day gap) + k(hour gap).
 
     Every earlier reading keeps weight, so the sum is split into three terms
-    that each need one kernel only (see the module notes).  The three daily
+    that each need one kernel only (see the module notes).  The three
     series (per station, per reading hour, all stations) come from one
     aggregation of the readings, tagged by series and written once;
     the two as-of series share one running-total pass.
@@ -263,18 +263,23 @@ def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: Da
     coords = station_coordinates(stations)
     span = _target_span(targets)
     history = hourly_history(temps, stations, before=span[1] if span else None)
+    # Only in the month of a target are the single days of a station or hour told apart; elsewhere its months are enough.
+    month = F.trunc("obs_date", "month")
+    target_months = targets.select(F.trunc("target_date", "month").alias("target_month")).where("target_month is not null").distinct()
+    history = history.join(target_months, month == F.col("target_month"), "left").withColumn(
+        "known_date", F.when(F.col("target_month").isNull(), month).otherwise(F.col("obs_date")))
     series = F.explode(F.array(
-        F.struct(F.lit("station").alias("series"), F.col("station").alias("id")),
-        F.struct(F.lit("hour").alias("series"), F.col("obs_hour").cast("bigint").alias("id")),
-        F.struct(F.lit("day").alias("series"), F.lit(0).cast("bigint").alias("id"))))
-    # Every earlier reading counts, and every term reads these daily series:
+        F.struct(F.lit("station").alias("series"), F.col("station").alias("id"), F.col("known_date").alias("obs_date")),
+        F.struct(F.lit("hour").alias("series"), F.col("obs_hour").cast("bigint").alias("id"), F.col("known_date").alias("obs_date")),
+        F.struct(F.lit("day").alias("series"), F.lit(0).cast("bigint").alias("id"), F.col("obs_date").alias("obs_date"))))
+    # Every earlier reading counts, and every term reads these series:
     # fold them once and write them to the shared work folder, so the
     # readings are scanned once and no branch recomputes the fold.
     daily = materialize(
-        history.select(series.alias("k"), "obs_date", "value")
-        .groupBy(F.col("k.series").alias("series"), F.col("k.id").alias("id"), "obs_date")
+        history.select(series.alias("k"), "value")
+        .groupBy(F.col("k.series").alias("series"), F.col("k.id").alias("id"), F.col("k.obs_date").alias("obs_date"))
         .agg(F.sum("value").alias("v_sum"), F.count("*").alias("n")), "forecast_daily_series", ["series"])
-    first_date = daily.agg(F.min("obs_date")).scalar()
+    first_date = daily.where(F.col("series") == "day").agg(F.min("obs_date")).scalar()
     tgt = (targets.select("target_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), "target_date")
            .where(F.col("target_date") > first_date))
     target_days = tgt.select("target_date").distinct()

@@ -110,3 +110,13 @@ def test_only_readings_that_matter_are_dealt_out(spark, data_dir):
     # By month and hour, of which a target meets few.
     assert re.search(r"hashpartitioning\(month_start#\d+, obs_hour#\d+", plan) and not re.search(r"hashpartitioning\(station#\d+L?, obs_date", plan)
     assert "LeftSemi" in plan[plan.index("hashpartitioning(month_start"):]
+
+
+def test_single_days_of_a_station_are_kept_in_target_months_only(spark, data_dir, monkeypatch):
+    written, write = [], forecast.materialize
+    monkeypatch.setattr(forecast, "materialize", lambda *args: written.append(write(*args)) or written[-1])
+    t = WeatherTables(spark, f"{data_dir}/sf0.01")
+    forecast.forecast_targets(t.temperature, t.stations, t.forecast_targets, combine="sum")
+    months = {(r.target_date.year, r.target_date.month) for r in t.forecast_targets.collect()}
+    days = [r.obs_date for r in written[0].where("series = 'station'").collect()]
+    assert days and all(day.day == 1 or (day.year, day.month) in months for day in days)
