@@ -44,6 +44,9 @@ GRID_WIDTH_S = (7200.0, 14400.0, 28800.0)
 
 BACKTEST_HOURS = tuple(range(4, 23, 2))
 
+# Spark writes rows straight to the files of up to so many partitions; for more, a task first holds and sorts all that it deals out.
+UNSORTED_PARTITIONS = 200
+
 
 def _doubles(values) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
@@ -171,7 +174,7 @@ def forecast_grid(temps: DataFrame, stations: DataFrame, targets: DataFrame, hou
     tgt_months = tgt.withColumn("month_start", F.explode(months))
     near = history.withColumn("month_start", F.trunc("obs_date", "month")).join(tgt_months.select("month_start").distinct(), "month_start", "left_semi")
     # A target meets few pairs of month and hour, so it has few partial sums, whatever the number of tasks.
-    met = (near.repartition("month_start", "obs_hour").join(coords, "station")
+    met = (near.repartition(UNSORTED_PARTITIONS, "month_start", "obs_hour").join(coords, "station")
            .join(tgt_months, "month_start").where(day_gap.between(1, max_gap))
            .withColumns({"day_gap": day_gap, "distance_km": haversine_km("t_lat", "t_lon", "lat", "lon")})
            .withColumns({f"k_km_{i}": gaussian(F.col("distance_km"), w) for i, w in enumerate(width_km)}

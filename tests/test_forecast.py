@@ -120,3 +120,15 @@ def test_single_days_of_a_station_are_kept_in_target_months_only(spark, data_dir
     months = {(r.target_date.year, r.target_date.month) for r in t.forecast_targets.collect()}
     days = [r.obs_date for r in written[0].where("series = 'station'").collect()]
     assert days and all(day.day == 1 or (day.year, day.month) in months for day in days)
+
+
+def test_tasks_do_not_hold_the_readings_that_they_deal_out(spark, data_dir):
+    t = WeatherTables(spark, f"{data_dir}/sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        plan = forecast.forecast_targets(t.temperature, t.stations, t.forecast_targets)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # With more than 200 partitions, Spark holds and sorts rows before it writes them.
+    assert int(re.search(r"hashpartitioning\(month_start#\d+, obs_hour#\d+, (\d+)\)", plan)[1]) <= 200
