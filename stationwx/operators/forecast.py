@@ -14,10 +14,9 @@ How it runs on Spark, for any number of targets:
   column for each combination of widths.  Only those sums are shuffled, whose number does not
   depend on the stations.  The hour kernel follows per forecast hour.
 * Additive kernels: every reading counts, but the sum splits into three
-  one-kernel sums.  The station and reading-hour terms are as-of sums (a
-  dense monthly running total per station or hour, plus the days of the
-  target's month), added up per target without a total for each station and
-  target.  The day term expands each target day into the days before it.
+  one-kernel sums.  The station and reading-hour terms are as-of sums (one
+  running total per station or hour, read off at the target days), added up
+  per target without keeping a total for each station and target.  The day term expands each target day into the days before it.
 """
 
 from __future__ import annotations
@@ -220,36 +219,27 @@ def forecast_targets(temps: DataFrame, stations: DataFrame, targets: DataFrame,
 
 # --- additive kernels ---------------------------------------------------------------
 
-def _before_totals(daily: DataFrame, key, target_days: DataFrame) -> DataFrame:
-    """Parts of the totals of ``v_sum`` and ``n`` strictly before each target day, per key.
+def _before_totals(daily: DataFrame, keys: list[str], target_days: DataFrame, first_date: Column) -> DataFrame:
+    """The totals of ``v_sum`` and ``n`` strictly before each target day, per key: ``v_before`` and ``n_before``.
 
-    Everything is equi-joined: a dense monthly running total per key (from
-    the key's first month to the last target month) is looked up by the
-    target day's month, and the days of that month before the target day
-    follow as they are.  At most 32 rows per key and target day add up to its total; they are
-    left for the caller to weigh and sum at once, so that none is shuffled.
+    Target days are numbered, and every earlier day knows the next of them, so that a key's rows are
+    summed up in order once.  The total so far is that of all target days up to the key's next row;
+    only then does a key get a row for each.  No row of ``daily`` is older than ``first_date``.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    monthly = daily.groupBy(*keys, F.trunc("obs_date", "month").alias("month_start")).agg(
-        F.sum("v_sum").alias("v_sum"), F.sum("n").alias("n"))
-    last_month = target_days.agg(F.max(F.trunc("target_date", "month"))).scalar()
-    dense = (monthly.groupBy(*keys).agg(F.min("month_start").alias("first_month"))
-             .select(*keys, F.explode(F.sequence("first_month", last_month, F.expr("INTERVAL 1 MONTH")))
-                     .alias("month_start")))
-    w = (Window.partitionBy(*keys).orderBy("month_start")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    cumulative = (dense.join(monthly, [*keys, "month_start"], "left")
-                  .select(*keys, "month_start",
-                          F.coalesce(F.sum("v_sum").over(w), F.lit(0.0)).alias("v_before"),
-                          F.coalesce(F.sum("n").over(w), F.lit(0)).alias("n_before")))
-    months = target_days.select("target_date", F.trunc("target_date", "month").alias("month_start"))
-    whole_months = months.join(cumulative, "month_start").select(*keys, "target_date", "v_before", "n_before")
-    month_days = (months.where(F.col("target_date") > F.col("month_start"))
-                  .select("target_date", F.explode(F.sequence(
-                      F.col("month_start"), F.date_sub("target_date", 1))).alias("obs_date")))
-    partial = (daily.join(month_days, "obs_date")
-               .select(*keys, "target_date", F.col("v_sum").alias("v_before"), F.col("n").alias("n_before")))
-    return whole_months.unionByName(partial)
+    # One row for each target day, and then for each day before the last: bounded by the calendar.
+    in_order = Window.orderBy("target_date")
+    numbered = target_days.select("target_date", F.row_number().over(in_order).alias("next_target"),
+                                  F.coalesce(F.lag("target_date").over(in_order), first_date).alias("since"))
+    calendar = numbered.select("next_target", F.explode(F.sequence("since", F.date_sub("target_date", 1))).alias("obs_date"))
+    last = numbered.agg(F.max("next_target")).scalar()
+    of_key = Window.partitionBy(*keys).orderBy("obs_date")
+    so_far = of_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = daily.join(F.broadcast(calendar), "obs_date").select(
+        *keys, F.sum("v_sum").over(so_far).alias("v_before"), F.sum("n").over(so_far).alias("n_before"),
+        "next_target", F.coalesce(F.lead("next_target").over(of_key) - 1, last).alias("last_target"))
+    reached = totals.where(F.col("last_target") >= F.col("next_target")).select(
+        *keys, "v_before", "n_before", F.explode(F.sequence("next_target", "last_target")).alias("next_target"))
+    return reached.join(F.broadcast(numbered.select("next_target", "target_date")), "next_target").drop("next_target")
 
 
 def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: DataFrame, hours=DEFAULT_HOURS,
@@ -287,7 +277,7 @@ def forecast_targets_additive(temps: DataFrame, stations: DataFrame, targets: Da
            .where(F.col("target_date") > first_date))
     target_days = tgt.select("target_date").distinct()
 
-    before = _before_totals(daily.where(F.col("series") != "day"), ["series", "id"], target_days)
+    before = _before_totals(daily.where(F.col("series") != "day"), ["series", "id"], target_days, F.trunc(first_date, "month"))
 
     # Distance term: per station, everything it read before the target day.
     k_dist = gaussian(haversine_km("t_lat", "t_lon", "lat", "lon"), width_km)

@@ -132,3 +132,26 @@ def test_tasks_do_not_hold_the_readings_that_they_deal_out(spark, data_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     # With more than 200 partitions, Spark holds and sorts rows before it writes them.
     assert int(re.search(r"hashpartitioning\(month_start#\d+, obs_hour#\d+, (\d+)\)", plan)[1]) <= 200
+
+
+def test_running_totals_are_read_off_once_for_each_target_day(spark):
+    daily = spark.sql("""select * from values ('station', 1L, date'2000-01-01', 5.0D, 2L), ('station', 1L, date'2000-03-04', 7.0D, 1L),
+        ('station', 1L, date'2000-03-05', 1.0D, 1L), ('station', 2L, date'2000-03-09', 4.0D, 1L) as t(series, id, obs_date, v_sum, n)""")
+    days = spark.sql("select explode(array(date'2000-03-05', date'2000-03-08', date'2000-03-20')) as target_date")
+    found = forecast._before_totals(daily, ["series", "id"], days, F.lit("2000-01-01").cast("date")).collect()
+    assert sorted((r.id, r.target_date.day, r.v_before, r.n_before) for r in found) == [
+        (1, 5, 12.0, 3), (1, 8, 13.0, 4), (1, 20, 13.0, 4), (2, 20, 4.0, 1)]
+
+
+def test_additive_targets_count_a_first_month_that_starts_late(spark):
+    t = readings(spark, """
+        1;2013-02-20;12:00:00;-20.0
+        2;2013-05-13;06:00:00;10.0
+        1;2013-07-02;12:00:00;15.0
+        1;2013-07-24;12:00:00;99.0
+    """)
+    s = stations(spark, [(1, 58.5, 14.9), (2, 59.4274, 14.826)])
+    many = forecast.forecast_targets(t, s, forecast.place_targets(spark, 58.4274, 14.826, ("2013-07-01", "2013-07-24")), combine="sum").collect()
+    for day, target in (("2013-07-01", 0), ("2013-07-03", 2), ("2013-07-24", 23)):
+        one = {r.hour: r.temp for r in forecast.kernel_forecast(t, s, date=day, combine="sum").collect()}
+        assert {r.hour: r.temp for r in many if r.target_id == target} == pytest.approx(one)
