@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stationwx import session
 from stationwx.llm import bpe, chat, components, context_mixing, decontamination, passages, quality_model, quality_rules, simhash, token_counts, warc
 from stationwx.llm.queries import document_token_counts, vocabulary
 
@@ -152,6 +153,14 @@ def test_passages_are_found_among_many_that_share_a_part(spark):
     assert all((r.doc_id - r.other_id) % 24 == 0 for r in found)
 
 
+def test_passage_search_writes_far_less_than_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "work_root", lambda _: str(tmp_path))
+    texts = [PROSE(2000) for _ in range(60)]
+    assert passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 0
+    written = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert 0 < written < sum(map(len, texts)) / 10
+
+
 def test_passages_with_words_put_in_are_found_whole(spark):
     shared = PROSE(90).split()
     texts = [PROSE(40).split() + shared + PROSE(40).split(), PROSE(70).split() + shared[:45] + PROSE(10).split() + shared[45:] + PROSE(30).split()]
